@@ -76,7 +76,9 @@ def contributor_rows(
     category, region list and weight 1 / (patent's located row count)."""
     rows = scoped_inventor_rows(cpc, patents, inventors, y0, y1)
     dim = location_regions(locations, regions, cell)
-    joined = skew_split_join(rows, dim, "location_id", "inner").filter(
+    joined = skew_split_join(
+        rows, dim, "location_id", "inner", key_source=inventors.select("location_id")
+    ).filter(
         (F.col("loc_country") == F.lit("US")) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
     )
     w = Window.partitionBy("patent_id")
@@ -164,7 +166,9 @@ def drop_report(cpc, patents, inventors, locations, regions, y0, y1, cell) -> Da
     the exact sum of weights for the last two reasons."""
     rows = scoped_inventor_rows(cpc, patents, inventors, y0, y1)
     dim = location_regions(locations, regions, cell).withColumn("_known", F.lit(True))
-    joined = skew_split_join(rows, dim, "location_id", "left")
+    joined = skew_split_join(
+        rows, dim, "location_id", "left", key_source=inventors.select("location_id")
+    )
     reason = (
         F.when(F.col("_known").isNull(), "no_location")
         .when(F.coalesce(F.col("loc_country") != F.lit("US"), F.lit(True)), "non_us")

@@ -61,8 +61,8 @@ def shift_share(
     e are their sums.  g = sum e / sum s - 1 over all cells; gi the same per
     class; r = e / s - 1, or 0 when s = 0.  ns = s g, im = s (gi - g),
     cs = s (r - gi).  A zero denominator makes g or gi NULL, and region sums
-    skip NULL parts.  The class and grand totals are small aggregates joined
-    back by broadcast: their size is the number of classes, and one row."""
+    skip NULL parts.  The class totals are a small aggregate joined back by
+    broadcast (one row per class); the overall rate is a scalar subquery."""
     y, v = F.col("year"), F.col("value")
     cells = (
         panel.filter(y.isin(start, end))
@@ -75,12 +75,9 @@ def shift_share(
     cls = cells.groupBy(group).agg(
         (safe_ratio(F.sum("e"), F.sum("s")) - 1.0).alias("gi")
     )
-    nat = cells.agg((safe_ratio(F.sum("e"), F.sum("s")) - 1.0).alias("g")).withColumn(
-        "_k", F.lit(1)
-    )
+    g = cells.agg(safe_ratio(F.sum("e"), F.sum("s")) - 1.0).scalar()
     parts = (
-        cells.withColumn("_k", F.lit(1))
-        .join(F.broadcast(nat), "_k")
+        cells.withColumn("g", g)
         .join(F.broadcast(cls), group, "left")
         .withColumn(
             "r", F.when(F.col("s") == 0, F.lit(0.0)).otherwise(F.col("e") / F.col("s") - 1.0)

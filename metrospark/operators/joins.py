@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.001) -> DataFrame:
-    """Keys holding more than ``hot_share`` of the fact rows.
-
-    The key counts are a map-side-combined aggregate; the threshold is relative
-    to the total, so at most 1 / hot_share keys qualify.  That bound is what
-    makes the result safe to broadcast."""
-    counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_all")).withColumn("_k", F.lit(1))
-    return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .filter(F.col("_n") > F.col("_all") * F.lit(hot_share))
-        .select(key)
-    )
+def hot_keys(keys: DataFrame, key: str, hot_share: float = 0.001) -> DataFrame:
+    """Keys holding more than ``hot_share`` of the rows of ``keys``.
+
+    The counts are a map-side-combined aggregate and the total is a scalar
+    subquery over them.  Because the threshold is relative to the total, at
+    most 1 / hot_share keys qualify: that bound is what makes the result safe
+    to broadcast.  NULL keys are not listed (they are handled separately)."""
+    counts = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.filter(F.col("_n") > total * F.lit(hot_share)).select(key)
 
 
 def skew_split_join(
@@ -28,30 +24,41 @@ def skew_split_join(
     key: str,
     how: str = "inner",
     hot_share: float = 0.001,
+    salts: int = 32,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """``fact.join(dim, key, how)`` for a dimension with a unique ``key``, with
-    hot keys split off.
-
-    * Rows of hot keys (at most 1 / hot_share keys) join a broadcast of just
-      those dimension rows, so a key holding a third of the table is spread
-      over all the tasks that read it instead of one reducer.
-    * Rows with a NULL key never match; they skip the shuffle altogether (an
-      inner join drops them, a left join keeps them with NULL dimension columns).
-    * The remaining rows take an ordinary shuffle join, where adaptive
-      execution may still broadcast the dimension after measuring it.
-    """
+    """``fact.join(dim, key, how)`` with hot keys salted.
+
+    Hot keys are found on ``key_source`` (a cheap one-column scan of the raw
+    table, by default ``fact`` itself); there are at most 1 / hot_share of
+    them, so their list is broadcast.  Fact rows of a hot key, and rows with a
+    NULL key, get a salt in [0, salts) derived from the row's content
+    (deterministic, so a retried task reproduces it); the dimension rows of a
+    hot key are repeated once per salt.  The join then runs on (key, salt) as
+    one shuffle join in which a key holding a third of the table is spread over
+    ``salts`` tasks instead of one.  Results equal the plain join: each fact
+    row meets exactly one copy of its dimension rows."""
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(fact, key, hot_share))
-    keyed = fact.filter(F.col(key).isNotNull())
-    hot_rows = keyed.join(hot, key, "left_semi")
-    cold_rows = keyed.join(hot, key, "left_anti")
-    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
-    out = hot_rows.join(hot_dim, key, how).unionByName(cold_rows.join(dim, key, how))
-    if how == "left":
-        dim_cols = [f for f in dim.schema.fields if f.name != key]
-        nulls = fact.filter(F.col(key).isNull()).select(
-            *fact.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in dim_cols]
+    source = key_source if key_source is not None else fact.select(key)
+    hot = F.broadcast(hot_keys(source, key, hot_share).withColumn("_hot", F.lit(True)))
+    k = F.col(key)
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot") | k.isNull(), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)),
+    ).drop("_hot")
+    salted_dim = (
+        dim.join(hot, key, "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+                    F.array(F.lit(0))
+                )
+            ),
         )
-        out = out.unionByName(nulls)
-    return out
+        .drop("_hot")
+    )
+    cols = fact.columns + [c for c in dim.columns if c != key]
+    return salted_fact.join(salted_dim, [key, "_salt"], how).select(*cols)

@@ -55,21 +55,18 @@ def quality_checks(
     repeated = (
         panel.groupBy("region_id", "year", "class_code")
         .count()
-        .agg(F.count_if(F.col("count") > 1).alias("repeated_cells"))
+        .agg(F.count_if(F.col("count") > 1))
+        .scalar()
     )
     ids = boundary_ids.select(F.col("geoid").alias("region_id")).distinct()
     unmatched = (
         panel.select("region_id")
         .distinct()
         .join(ids, "region_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("unmatched_regions"))
-    )
-    k = F.lit(1)
-    wide = (
-        basic.withColumn("_k", k)
-        .join(repeated.withColumn("_k", k), "_k")
-        .join(unmatched.withColumn("_k", k), "_k")
+        .agg(F.count(F.lit(1)))
+        .scalar()
     )
+    wide = basic.select("*", repeated.alias("repeated_cells"), unmatched.alias("unmatched_regions"))
     checks = [
         ("rows", F.col("rows"), F.col("rows") > 0),
         ("null_region_id", F.col("null_region_id"), F.col("null_region_id") == 0),

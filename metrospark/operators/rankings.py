@@ -74,19 +74,10 @@ def top_share_overall(panel: DataFrame, n: int = 10) -> DataFrame:
     the whole panel, in percent with one decimal (same in every row)."""
     order = [F.col("value").desc(), F.col("region_name").asc()]
     top = panel.groupBy("region_name").agg(F.sum("value").alias("value")).orderBy(*order).limit(n)
-    grand = panel.agg(F.sum("value").alias("_grand")).withColumn("_k", F.lit(1))
-    kept = top.agg(F.sum("value").alias("_kept")).withColumn("_k", F.lit(1))
-    share = F.broadcast(
-        grand.join(kept, "_k").select(
-            "_k", round_half_even(safe_ratio("_kept", "_grand") * 100.0, 1).alias("top10_share")
-        )
-    )
-    return (
-        _ranked(top, order)
-        .withColumn("_k", F.lit(1))
-        .join(share, "_k")
-        .select("rank", "region_name", "value", "top10_share")
-    )
+    grand = panel.agg(F.sum("value")).scalar()
+    kept = top.agg(F.sum("value")).scalar()
+    share = round_half_even(safe_ratio(kept, grand) * 100.0, 1)
+    return _ranked(top, order).select("rank", "region_name", "value", share.alias("top10_share"))
 
 
 def growth_extremes(growth: DataFrame, n: int = 12) -> DataFrame:

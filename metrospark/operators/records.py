@@ -59,18 +59,21 @@ def scoped_inventor_rows(
     return inventors.select("patent_id", "location_id").join(scope, "patent_id")
 
 
-def located(rows: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
+def located(
+    rows: DataFrame, locations: DataFrame, how: str = "inner", key_source: DataFrame | None = None
+) -> DataFrame:
     """Attach location country and coordinates to inventor rows.
 
     ``location_id`` is heavily skewed (one location can hold a tenth of all
-    rows), so the join splits hot keys off to a broadcast path."""
+    rows), so hot keys are salted; ``key_source`` (the raw inventor table's
+    location column) is where they are counted."""
     loc = locations.select(
         F.col("id").alias("location_id"),
         F.col("country").alias("loc_country"),
         F.col("latitude").alias("lat"),
         F.col("longitude").alias("lon"),
     )
-    return skew_split_join(rows, loc, "location_id", how)
+    return skew_split_join(rows, loc, "location_id", how, key_source=key_source)
 
 
 def contributor_points(
@@ -84,7 +87,9 @@ def contributor_points(
         & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull()
     )
-    return located(rows, us_locations).select("lat", "lon", "year", "category", "patent_id")
+    return located(rows, us_locations, key_source=inventors.select("location_id")).select(
+        "lat", "lon", "year", "category", "patent_id"
+    )
 
 
 # ------------------------------------------------------------ publications
