@@ -1,16 +1 @@
-WITH lines AS (
-    SELECT CASE WHEN length(cbsa) >= 5 THEN cbsa ELSE lpad(cbsa, 5, '0') END AS region_id, *
-    FROM population_estimates
-    WHERE stcou IS NULL AND coalesce(contains(lsad, 'Statistical Area'), false)
-)
-SELECT region_id, y::INTEGER AS year, population::BIGINT AS population FROM (
-    SELECT region_id, 2010 AS y, popestimate2010 AS population FROM lines UNION ALL
-    SELECT region_id, 2011, popestimate2011 FROM lines UNION ALL
-    SELECT region_id, 2012, popestimate2012 FROM lines UNION ALL
-    SELECT region_id, 2013, popestimate2013 FROM lines UNION ALL
-    SELECT region_id, 2014, popestimate2014 FROM lines UNION ALL
-    SELECT region_id, 2015, popestimate2015 FROM lines
-) WHERE population IS NOT NULL
-UNION ALL
-SELECT region_id, y::INTEGER, popestimate2010::BIGINT FROM lines, range(1976, 2010) r(y)
-WHERE popestimate2010 IS NOT NULL
+SELECT region_id, year, population FROM population
