@@ -40,9 +40,17 @@ def _fig(df: DataFrame, figure: str, subject, value) -> DataFrame:
 def report_headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published headline figures as (figure, subject, value) rows: window,
     size, total, peak, top-ten share, concentration at both ends of the window,
-    growth extremes, per-capita leader and shift-share leaders."""
-    core = panel_jobs.core_panel(spark, data_dir)
+    growth extremes, per-capita leader and shift-share leaders.
+
+    Every figure is a small aggregate over the same lazily built panel; the
+    union runs as one query, and Spark reuses identical exchanges across its
+    branches."""
+    from ..operators import metrics
+    from ..operators.panel import core_slice
+
     allcls = panel_jobs.all_class_panel(spark, data_dir)
+    core = core_slice(allcls)
+    enriched = metrics.enrich(core, panel_jobs.population(spark, data_dir))
     prof = profile.panel_profile(core)
     peak = profile.peak_year(core)
     conc = concentration(core)
@@ -53,7 +61,12 @@ def report_headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     g = growth.growth_table(core, panel_jobs.START, panel_jobs.END, 30.0, keep_raw=True)
     fastest = g.orderBy(F.col("cagr_raw").desc(), "region_id").limit(1)
     slowest = g.orderBy(F.col("cagr_raw").asc(), "region_id").limit(1)
-    pc = panel_jobs.per_capita_leaders(spark, data_dir).filter(F.col("rank") == 1)
+    pc = rankings.top_rows(
+        enriched.filter((F.col("year") == panel_jobs.END) & (F.col("population") > 250000)),
+        "per_100k",
+        1,
+        ["region_id", "region_name", "per_100k"],
+    )
     ss = growth.shift_share(allcls, panel_jobs.START, panel_jobs.END, 12)
     top10 = rankings.top_share_overall(core, 10).filter(F.col("rank") == 1)
     leader = rankings.leaders(core, 1)
