@@ -54,9 +54,8 @@ def report_headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = profile.panel_profile(core)
     peak = profile.peak_year(core)
     conc = concentration(core)
-    ends = conc.join(
-        prof.select("first_year", "last_year"),
-        (F.col("year") == F.col("first_year")) | (F.col("year") == F.col("last_year")),
+    ends = conc.filter(
+        F.col("year").isin(core.agg(F.min("year")).scalar(), core.agg(F.max("year")).scalar())
     )
     g = growth.growth_table(core, panel_jobs.START, panel_jobs.END, 30.0, keep_raw=True)
     fastest = g.orderBy(F.col("cagr_raw").desc(), "region_id").limit(1)
