@@ -59,3 +59,26 @@ def boundary_scan(boundaries: DataFrame) -> DataFrame:
         geometry_parts("geometry").alias("parts"),
     )
     return parsed.select("region_id", "region_name", "parts", *bbox("parts"))
+
+
+def read_features(spark, path: str, multi_line: bool = False) -> DataFrame:
+    """GeoJSON features -> (geoid, name, geometry text).
+
+    Accepts line-delimited features (one Feature per line, as the exporter
+    writes them, read in parallel) or, with ``multi_line``, a FeatureCollection
+    document.  ``geometry`` is kept as text so Polygons and MultiPolygons share
+    one column; ``geometry_parts`` parses it."""
+    feature = "struct<properties:map<string,string>, geometry:string>"
+    if multi_line:
+        doc = spark.read.option("multiLine", True).schema(
+            f"type string, features array<{feature}>"
+        ).json(path)
+        feats = doc.select(F.explode("features").alias("f"))
+    else:
+        feats = spark.read.text(path).select(F.from_json("value", feature).alias("f"))
+    props = F.col("f.properties")
+    return feats.select(
+        F.coalesce(props["GEOID"], props["geoid"]).alias("geoid"),
+        F.coalesce(props["NAME"], props["name"]).alias("name"),
+        F.col("f.geometry").alias("geometry"),
+    )

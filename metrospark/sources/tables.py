@@ -70,3 +70,27 @@ def population_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         [F.col(c).cast("string").alias(c) for c in text]
         + [F.col(c).cast("long").alias(c) for c in df.columns if c not in text]
     )
+
+
+# Column types of the population estimates file; codes stay text.
+POPULATION_CSV_SCHEMA = (
+    "sumlev string, cbsa string, mdiv string, stcou string, name string, lsad string,"
+    " census2010pop bigint, estimatesbase2010 bigint,"
+    + ",".join(f" popestimate{y} bigint" for y in range(2010, 2020))
+)
+
+
+def population_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Read the estimates as published: a CSV with a header, Latin-1 text and
+    a declared schema, so that area codes such as ``01234`` keep their zeros.
+    Column names are matched case-insensitively to the declared ones."""
+    raw = spark.read.option("header", True).option("encoding", encoding).csv(path)
+    wanted = [f.strip().split(" ")[0] for f in POPULATION_CSV_SCHEMA.split(",")]
+    by_lower = {c.lower(): c for c in raw.columns}
+    types = dict(f.strip().split(" ") for f in POPULATION_CSV_SCHEMA.split(","))
+    return raw.select(
+        [
+            (F.col(by_lower[c]) if c in by_lower else F.lit(None)).cast(types[c]).alias(c)
+            for c in wanted
+        ]
+    )

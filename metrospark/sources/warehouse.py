@@ -42,3 +42,34 @@ def write_geojson_features(
         F.lit("}"),
     )
     df.select(feature.alias("value")).write.mode("overwrite").text(path)
+
+
+WAREHOUSE_LAYERS = {
+    "panel": "patents_by_class_region_year",
+    "core": "core_region_year",
+    "population": "region_population",
+    "recent_split": "recent_region_year_split",
+    "centroids": "region_centroids",
+}
+
+
+def load_warehouse(spark, root: str) -> dict:
+    """Open the layers present under a warehouse folder.
+
+    Returns a dict of DataFrames keyed by layer name; absent optional layers
+    are left out.  When both the core panel and the population exist, an
+    ``enriched`` layer (national share and rate per 100,000) is added and
+    persisted, since dashboards and reports read it many times."""
+    from pyspark.sql.utils import AnalysisException
+
+    from ..operators.metrics import enrich
+
+    out = {}
+    for name, folder in WAREHOUSE_LAYERS.items():
+        try:
+            out[name] = spark.read.parquet(f"{root}/{folder}")
+        except AnalysisException:
+            continue
+    if "core" in out and "population" in out:
+        out["enriched"] = enrich(out["core"], out["population"]).persist()
+    return out
