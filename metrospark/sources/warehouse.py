@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet dataset.  Large fact tables pass ``partition_by``
-    (for example year) so that later year filters prune whole folders."""
-    w = df.write.mode("overwrite")
+    """Write a Parquet dataset to a new path.  Large fact tables pass
+    ``partition_by`` (for example year) so that later filters prune whole
+    folders.
+
+    Existing data is never replaced: a build writes into a fresh warehouse
+    folder (by default a new one under the checkpoint root for every run), so
+    an earlier snapshot stays readable until its owner removes it."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -41,7 +46,7 @@ def write_geojson_features(
         F.col(geometry_col),
         F.lit("}"),
     )
-    df.select(feature.alias("value")).write.mode("overwrite").text(path)
+    df.select(feature.alias("value")).write.mode("errorifexists").text(path)
 
 
 WAREHOUSE_LAYERS = {
