@@ -72,19 +72,34 @@ def source_areas(rows: DataFrame, boundaries: DataFrame, overrides: DataFrame) -
     )
 
 
+def attach_areas(rows: DataFrame, areas: DataFrame) -> DataFrame:
+    """Give report rows the region id and name of their resolved area.
+
+    Resolving the distinct (code, title) areas once and joining them back is
+    cheaper than running the crosswalk joins over every report line: the area
+    table is as small as the list of places, and adaptive execution broadcasts
+    it.  Every row finds its area, so no row is dropped."""
+    return rows.join(
+        areas.select("id_code", "regional_title", "region_id", "region_name"),
+        ["id_code", "regional_title"],
+    )
+
+
+def _pairs(areas: DataFrame) -> DataFrame:
+    return areas.groupBy("region_id", "regional_title").agg(
+        F.bool_or("has_boundary").alias("has_boundary")
+    )
+
+
 def resolved_pairs(rows: DataFrame, boundaries: DataFrame, overrides: DataFrame) -> DataFrame:
     """Distinct (region_id, regional_title) pairs with their boundary flag."""
-    return (
-        source_areas(rows, boundaries, overrides)
-        .groupBy("region_id", "regional_title")
-        .agg(F.bool_or("has_boundary").alias("has_boundary"))
-    )
+    return _pairs(source_areas(rows, boundaries, overrides))
 
 
-def coverage(rows: DataFrame, boundaries: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Matched, total and rate over distinct resolved (region, title) pairs."""
-    pairs = resolved_pairs(rows, boundaries, overrides)
-    return pairs.agg(
+def coverage_of(areas: DataFrame) -> DataFrame:
+    """Matched, total and rate over the distinct (region, title) pairs of a
+    resolved area table."""
+    return _pairs(areas).agg(
         F.count_if("has_boundary").cast("long").alias("matched"),
         F.count(F.lit(1)).cast("long").alias("total"),
     ).withColumn(
@@ -92,14 +107,23 @@ def coverage(rows: DataFrame, boundaries: DataFrame, overrides: DataFrame) -> Da
     )
 
 
-def unmatched(
-    rows: DataFrame, boundaries: DataFrame, overrides: DataFrame, n: int = 15
-) -> DataFrame:
+def coverage(rows: DataFrame, boundaries: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Matched, total and rate over distinct resolved (region, title) pairs."""
+    return coverage_of(source_areas(rows, boundaries, overrides))
+
+
+def unmatched_of(areas: DataFrame, n: int = 15) -> DataFrame:
     """First ``n`` unmatched areas by title (code-point order), then region id."""
     return (
-        resolved_pairs(rows, boundaries, overrides)
+        _pairs(areas)
         .filter(~F.col("has_boundary"))
         .select("region_id", "regional_title")
         .orderBy(F.col("regional_title").asc(), F.col("region_id").asc())
         .limit(n)
     )
+
+
+def unmatched(
+    rows: DataFrame, boundaries: DataFrame, overrides: DataFrame, n: int = 15
+) -> DataFrame:
+    return unmatched_of(source_areas(rows, boundaries, overrides), n)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import coerce_count, is_digit_code
 from ..functions.labels import PANEL_CATEGORY, class_label
-from .conform import resolve_regions
+from .conform import attach_areas, source_areas
 
 PANEL_COLUMNS = [
     "region_id",
@@ -50,15 +50,19 @@ def conform_report_rows(
     year_columns: dict[str, int] | None = None,
     labels: dict[str, str] | None = None,
     category: str = PANEL_CATEGORY,
+    areas: DataFrame | None = None,
 ) -> DataFrame:
     """Filter, resolve and reshape report rows into the eight panel columns.
 
     ``rows`` holds class_code, regional_level, id_code, regional_title and
     either wide year columns (pass ``year_columns``) or long ``year`` and
-    ``count_text`` columns.  The crosswalk runs on the wide lines, before the
-    unpivot multiplies them by the number of years."""
+    ``count_text`` columns.  The crosswalk resolves the distinct areas (or
+    takes ``areas``, already resolved) and is joined to the wide lines before
+    the unpivot multiplies them by the number of years."""
     kept = statistical_area_rows(rows)
-    resolved = resolve_regions(kept, boundaries, overrides)
+    if areas is None:
+        areas = source_areas(kept, boundaries, overrides)
+    resolved = attach_areas(kept, areas)
     if year_columns is not None:
         resolved = unpivot_years(
             resolved.select(

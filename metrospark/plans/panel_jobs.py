@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from ..operators import conform, growth, metrics, profile, rankings, views
 from ..operators.concentration import concentration as _concentration
-from ..operators.panel import PANEL_COLUMNS, conform_report_rows, core_slice
+from ..operators.panel import (
+    PANEL_COLUMNS,
+    conform_report_rows,
+    core_slice,
+    statistical_area_rows,
+)
 from ..operators.population import build_population
 from ..session import new_work_dir
 from ..sources import tables
@@ -26,8 +31,6 @@ def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..operators.panel import statistical_area_rows
-
     return statistical_area_rows(report_rows(spark, data_dir))
 
 
@@ -60,16 +63,21 @@ def panel_build(spark: SparkSession, data_dir: str, warehouse: str | None = None
     2012 validation against the control list.  Returns the all-class panel as
     written."""
     out = warehouse or new_work_dir(spark, "warehouse")
-    panel = write_and_reload(
-        all_class_panel(spark, data_dir), f"{out}/patents_by_class_region_year", ["class_code"]
+    rows = report_rows(spark, data_dir)
+    bnd = tables.region_boundaries(spark, data_dir)
+    ovr = tables.code_overrides(spark, data_dir)
+    # the crosswalk is resolved once, written, and shared by every output
+    areas = write_and_reload(
+        conform.source_areas(statistical_area_rows(rows), bnd, ovr), f"{out}/crosswalk_areas"
     )
+    built = conform_report_rows(
+        rows, bnd, ovr, year_columns=tables.report_year_columns(rows), areas=areas
+    ).select(*PANEL_COLUMNS)
+    panel = write_and_reload(built, f"{out}/patents_by_class_region_year", ["class_code"])
     core = write_and_reload(core_slice(panel), f"{out}/core_region_year")
     write_parquet(rankings.top_regions_sample(core, 40), f"{out}/core_region_year_sample")
-    kept = kept_report_rows(spark, data_dir)
-    bnd = tables.region_boundaries(spark, data_dir)
-    ovr = tables.code_overrides(spark, data_dir)
-    write_parquet(conform.coverage(kept, bnd, ovr), f"{out}/crosswalk_coverage")
-    write_parquet(conform.unmatched(kept, bnd, ovr), f"{out}/crosswalk_unmatched")
+    write_parquet(conform.coverage_of(areas), f"{out}/crosswalk_coverage")
+    write_parquet(conform.unmatched_of(areas), f"{out}/crosswalk_unmatched")
     write_parquet(
         rankings.validation_ranking(core, tables.control_ranking(spark, data_dir)),
         f"{out}/validation_2012",
