@@ -85,3 +85,16 @@ def conform_report_rows(
 def core_slice(panel: DataFrame, class_code: str = CORE_CLASS) -> DataFrame:
     """Rows of one class (the core panel)."""
     return panel.filter(F.col("class_code") == F.lit(class_code))
+
+
+def union_class_reports(reports: dict[str, DataFrame]) -> DataFrame:
+    """Append per-class report tables (class code -> its rows) into one table
+    with a ``class_code`` column, keeping repeated lines.  Columns are matched
+    by name; a year column missing from one class is filled with NULL."""
+    if not reports:
+        raise ValueError("no class reports given")
+    frames = [df.withColumn("class_code", F.lit(code)) for code, df in reports.items()]
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -84,3 +84,14 @@ def test_crosswalk_worked_case(spark):
     assert areas["110100"]["matched_by"] == "code" and areas["110100"]["has_boundary"]
     cov = conform.coverage(rows.filter("id_code rlike '^[0-9]+$' and regional_level is not null"), boundaries, overrides).first()
     assert (cov["matched"], cov["total"]) == (2, 3)
+
+
+def test_union_class_reports_round_trip(spark, sf001):
+    from metrospark.operators.panel import union_class_reports
+    from metrospark.sources import tables
+
+    report = tables.class_report(spark, sf001)
+    codes = sorted(r["class_code"] for r in report.select("class_code").distinct().collect())
+    parts = {c: report.filter(F.col("class_code") == c).drop("class_code") for c in codes}
+    back = union_class_reports(parts).select(*report.columns)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, report.collect()), key=repr)
