@@ -28,12 +28,15 @@ SAMPLE_CHARS = 20_000
 PASSAGE = 8
 #: Words in training documents that an n-gram must occur in.
 LEAST_SEEN = 3
+#: Log-odds of a passage of which no n-gram is known.
+UNKNOWN = -3.0
 ROUNDS, STEPS, DECAY = 8, 20, 1e-7
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 THRESHOLD = 0.7
 _SIZES = (3, 4, 5, 6)
-_REMEMBERED = 500_000
+#: Words that a task remembers before it starts afresh, and texts scored at a time.
+_REMEMBERED, _TEXTS = 500_000, 256
 
 
 def ngrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,9 +54,8 @@ def ngrams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     buckets, owners = [], []
     for n in range(1, max(_SIZES) + 1):
         fits = room >= n
-        code = code[: len(text)]
         shifted = np.zeros_like(text)
-        shifted[: len(text) - n + 1] = text[n - 1 :]
+        shifted[: max(0, len(text) - n + 1)] = text[n - 1 :]
         code = (code + shifted + np.uint64(1)) * np.uint64(0x100000001B3)
         if n in _SIZES:
             mixed = (code ^ (code >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
@@ -116,16 +118,16 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> Model:
     seen = [np.bincount(bucket, s[owner], BUCKETS) for s in seen]
     common = (seen[0] + seen[1] >= LEAST_SEEN).astype(float)
     odds = [np.log((s + 1) / s.sum()) for s in seen]
-    weight, bias = (odds[1] - odds[0]) * common, 0.0
+    weight = (odds[1] - odds[0]) * common
 
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     softmax = random.normal(0, 1, DIMENSIONS)
-    adam = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax, np.zeros(1))]
+    adam = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax)]
     order = np.argsort(owner, kind="stable").astype(np.int32)
     own_start = np.searchsorted(owner[order], np.arange(len(vocabulary) + 1))
     picked = np.empty(0, np.int64)
-    offset, step = np.zeros(1), 0
+    step = 0
     for _ in range(ROUNDS):
         score = np.bincount(owner, weight[bucket], len(vocabulary)) / per_word
         mean = means(score[words], starts)
@@ -151,17 +153,19 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> Model:
         for _ in range(STEPS):
             step += 1
             own = vectors[used]
-            logit = np.bincount(at, part * (own @ softmax)[slot], len(picked)) + offset
+            logit = np.bincount(at, part * (own @ softmax)[slot], len(picked)) + UNKNOWN
             error = share * (1 / (1 + np.exp(-logit)) - y)
             pull = np.bincount(slot, part * error[at], len(used))
-            slopes = (pull[:, None] * softmax + DECAY * own, pull @ own, np.array([error.sum()]))
-            for state, values, rows_, slope in zip(adam, (vectors, softmax, offset), (used, slice(None), slice(None)), slopes, strict=True):
+            slopes = (pull[:, None] * softmax + DECAY * own, pull @ own)
+            for state, values, rows_, slope in zip(
+                adam, (vectors, softmax), (used, slice(None)), slopes, strict=True
+            ):
                 state[0][rows_] += 0.1 * (slope - state[0][rows_])
                 state[1][rows_] += 0.01 * (slope**2 - state[1][rows_])
                 move = state[0][rows_] / (1 - 0.9**step)
                 values[rows_] -= 0.1 * move / (np.sqrt(state[1][rows_] / (1 - 0.99**step)) + 1e-8)
-        weight, bias = (vectors @ softmax) * common, float(offset[0])
-    return Model(weight, bias)
+        weight = (vectors @ softmax) * common
+    return Model(weight, UNKNOWN)
 
 
 class Scorer:
@@ -170,26 +174,21 @@ class Scorer:
     def __init__(self, model: Model):
         self.model, self.known = model, {}
 
-    def learn(self, words: set[bytes]) -> None:
+    def scores(self, texts: list[bytes]) -> list[float]:
+        """Probability that the most toxic passage of each text is toxic."""
+        split = [letter_words(t) for t in texts]
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = list(words)
+        new = list(set().union(*split).difference(self.known))
         self.known.update(zip(new, self.model.word_scores(new).tolist(), strict=True))
+        return [self._score(words) for words in split]
 
-    def score(self, text: bytes) -> float:
-        """Probability that the most toxic passage is toxic; without words, of nothing."""
-        words = letter_words(text)
-        if not words:
-            return float(1 / (1 + np.exp(-self.model.bias)))
-        try:
-            own = np.fromiter(map(self.known.__getitem__, words), np.float64, len(words))
-        except KeyError:
-            self.learn(set(words).difference(self.known))
-            for w in set(words).difference(self.known):  # after a fresh start
-                self.known[w] = float(self.model.word_scores([w])[0])
+    def _score(self, words: list[bytes]) -> float:
+        most = 0.0
+        if words:
             own = np.fromiter(map(self.known.__getitem__, words), np.float64, len(words))
-        starts = passages(len(words))
-        return float(1 / (1 + np.exp(-means(own, starts).max() - self.model.bias)))
+            most = means(own, passages(len(words))).max()
+        return float(1 / (1 + np.exp(-most - self.model.bias)))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -217,7 +216,9 @@ def fit(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS) -> Model:
 def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     scorer = Scorer(model.value)
     for batch in batches:
-        scores = [scorer.score(text.as_py()) for text in batch.column("_utf8")]
+        texts = batch.column("_utf8")
+        parts = (texts.slice(at, _TEXTS).to_pylist() for at in range(0, len(texts), _TEXTS))
+        scores = [score for part in parts for score in scorer.scores(part)]
         kept = batch.drop_columns(["_utf8"])
         yield kept.append_column("_score", pa.array(scores, pa.float64()))
 
