@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -168,6 +169,18 @@ def _search(texts: list[bytes], blocks: list[Phrases]) -> dict[str, list]:
     return out
 
 
+def _blocks(benchmark: DataFrame, window: int) -> list[Broadcast]:
+    """The search forms of all items, each within the size that a broadcast may have."""
+    rows = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    n = -(-chars // BLOCK_CHARS) or 1
+    blocks = []
+    for k in range(n):
+        own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()
+        blocks.append(benchmark.sparkSession.sparkContext.broadcast(phrases([tuple(r) for r in own], window)))
+    return blocks
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add to each document what it holds of the benchmark.
 
@@ -181,14 +194,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     A missing or empty text has no words and is clean.  Items without id or words
     are never found; repeated items count once.  Repeated documents each get a row.
     """
-    spark = docs.sparkSession
-    rows = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = -(-chars // BLOCK_CHARS) or 1
-    blocks = []
-    for k in range(n):
-        own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k)
-        blocks.append(spark.sparkContext.broadcast(phrases([tuple(r) for r in own.collect()], window)))
+    blocks = _blocks(benchmark, window)
     source = docs.select("doc_id", utf8("text").alias("text"))
     key = source.schema["doc_id"].dataType.simpleString()
 
@@ -200,6 +206,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     return source.mapInArrow(search, f"doc_id {key}, {COLUMNS}")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with all its columns, without the documents that ``find_passages`` calls
+    contaminated."""
+    blocks = _blocks(benchmark, window)
+    source = docs.withColumn("_utf8", utf8("text"))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _search(batch.column("_utf8").to_pylist(), [b.value for b in blocks])
+            kept = pa.array([not c for c in found["contaminated"]], pa.bool_())
+            yield batch.drop_columns(["_utf8"]).filter(kept)
+
+    return source.mapInArrow(clean, docs.schema)
+
+
 def _schema(batch: pa.RecordBatch) -> pa.Schema:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     return pa.schema(

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from .words import letter_words, utf8
 
@@ -230,8 +231,7 @@ def add_scores(docs: DataFrame, model: Model) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     source = docs.withColumn("_utf8", utf8("text"))
-    schema = docs.schema.simpleString()[len("struct<") : -1]
-    return source.mapInArrow(partial(_score, model=sent), f"{schema},_score:double")
+    return source.mapInArrow(partial(_score, model=sent), StructType([*docs.schema, StructField("_score", DoubleType())]))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
