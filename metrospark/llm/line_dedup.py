@@ -23,20 +23,21 @@ GRAM, WINDOW = 25, 25
 _KEY = ("doc", "copy")
 
 
-def line_hashes(text: Column) -> Column:
-    return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
+def hashed_lines(text: Column) -> Column:
+    """Each line's hash and its words, counted as single spaces plus one."""
+    spaces = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    return F.transform(
+        F.split(text, "\n"),
+        lambda line: F.struct(
+            F.xxhash64(F.trim(line)).alias("hash"), (spaces(line) + 1).cast("long").alias("words")
+        ),
+    )
 
 
 def kept_grams(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """The winnowed grams: key, ``line`` (from 1) and ``gram``, the hash of its lines.
-
-    A line's words are its single spaces plus one.
-    """
-    lines = docs.select(*_KEY, F.posexplode(F.split("text", "\n")).alias("at", "line")).select(
-        *_KEY,
-        (F.col("at") + 1).alias("line"),
-        F.xxhash64(F.trim("line")).alias("hash"),
-        (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).cast("long").alias("words"),
+    """The winnowed grams: key, ``line`` (from 1) and ``gram``, the hash of its lines."""
+    lines = docs.select(*_KEY, F.posexplode("lines").alias("at", "own")).select(
+        *_KEY, (F.col("at") + 1).alias("line"), "own.hash", "own.words"
     )
     order = Window.partitionBy(*_KEY).orderBy("line")
     placed = lines.withColumn("start", F.sum("words").over(order) - F.col("words"))
@@ -72,7 +73,7 @@ def repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> D
         .agg(F.collect_set(F.struct("line", F.col("first.line").alias("line1"))).alias("anchors"))
     )
     # One row for each document and each first holder of its passages.
-    hashes = docs.select(*_KEY, line_hashes(F.col("text")).alias("own"))
+    hashes = docs.select(*_KEY, F.col("lines.hash").alias("own"))
     before = hashes.toDF("doc1", "copy1", "own1")
     both = matches.join(hashes, list(_KEY)).join(before, ["doc1", "copy1"])
 
@@ -101,7 +102,9 @@ def drop_repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW)
         {"doc": F.struct("doc_id"), "copy": F.xxhash64("text")}
     )
     present = keyed.where("text is not null and text <> ''")
-    gone = repeated_lines(present.dropDuplicates(list(_KEY)), gram, window)
+    # Only hashes of lines are shuffled, not the texts.
+    hashed = present.select(*_KEY, hashed_lines(F.col("text")).alias("lines")).dropDuplicates(list(_KEY))
+    gone = repeated_lines(hashed, gram, window)
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, at: ~F.array_contains("gone", at + 1))
     return keyed.join(gone, list(_KEY), "left").select(
