@@ -17,6 +17,10 @@ _SPLIT = regex.compile(
 )
 #: White space that such a cut may keep together over the end of a line or word.
 _WIDE_GAP = re.compile(r"\s[ \n](?=\s|\Z)|\n\s")
+#: Neighbours that make such a gap possible, and rarer white space that may.
+_GAPS = ("  ", " \n", "\n ", "\n\n")
+_RARE = tuple(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n")
+_PUNCTUATION = ".,;:!?()[]{}\"#$%&*+-/<=>@\\^_`|~"
 #: Words that a process remembers before it starts afresh.
 _REMEMBERED = 1_000_000
 
@@ -27,6 +31,11 @@ def tokenizer_text(path: str | None = None, name: str = "byte_bpe_50k.json") ->
     return (Path(path) if path else Path(os.environ["TOKENIZER_DIR"], name)).read_text()
 
 
+def has_wide_gap(text: str) -> bool:
+    """Does white space keep a text from being cut into lines and words?"""
+    return any(gap in text for gap in (*_GAPS, *_RARE)) and _WIDE_GAP.search(text) is not None
+
+
 class _Pieces(dict):
     """Ids of the pieces that the tokenizer's model encodes, each found once."""
 
@@ -50,7 +59,11 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        cut = _SPLIT.findall(self.before + word)
+        core = word.rstrip(_PUNCTUATION)
+        if core.isalpha():  # what the expression gives for most words
+            cut = [self.before + core, word[len(core) :]] if len(core) < len(word) else [self.before + core]
+        else:
+            cut = _SPLIT.findall(self.before + word)
         out = self[word] = b"".join(map(self.pieces.__getitem__, cut))
         return out
 
@@ -99,7 +112,7 @@ class Encoder:
         return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or _WIDE_GAP.search(text):
+        if not self.by_word or has_wide_gap(text):
             return self._whole(text)
         return self.line_end.join(map(self._line, text.split("\n")))
 
