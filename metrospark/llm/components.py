@@ -24,6 +24,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct()
     edges = stored(both, "links")
+    if edges.isEmpty():
+        return edges.toDF("node", "component")
     found = stored(edges.groupBy("a").agg(F.min(F.least("a", "b")).alias("component")).withColumnRenamed("a", "node"), "components")
     while True:
         near = (

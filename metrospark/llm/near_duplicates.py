@@ -8,7 +8,7 @@
    turns one bit over.  The bits that differ between two sketches tell how many samples
    do, which sorts out most pairs that share a bucket by chance.
 4. Each set meets one leader in each of its buckets and is compared in full with the
-   most similar ones.  This joins most groups with few comparisons.
+   most similar ones.  A few turns of this join most groups with few comparisons.
 5. Buckets whose members still belong to different groups are searched for all links
    between these groups.  So no link that could join two groups is lost.
 
@@ -31,8 +31,8 @@ from .words import spaced_words, utf8
 
 #: Bands of four samples each, samples in all, and bits of the odd sketch.
 BANDS, ROWS, SAMPLES, BITS = 28, 4, 256, 1024
-#: Leaders that a set is compared with in full.
-LEADERS = 2
+#: Turns in which sets meet leaders, and leaders that a set is compared with in full.
+TURNS, LEADERS = 3, 2
 _SIGNATURE = "n_shingles long, same binary, bands array<long>, sketch array<long>"
 _FACTORS = mixed(np.arange(SAMPLES), 11) | np.uint64(1)
 _MASKS = mixed(np.arange(SAMPLES), 12)
@@ -107,6 +107,14 @@ def differing_bits(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(BITS // 64)), F.lit(0))
 
 
+def merged(group: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the groups (``node``, ``component``) that the links (``a``, ``b``) connect."""
+    ends = links.join(group.toDF("a", "x"), "a").join(group.toDF("b", "y"), "b")
+    wider = components(ends.select(F.col("x").alias("a"), F.col("y").alias("b"))).toDF("component", "wider")
+    joined = group.join(wider, "component", "left")
+    return stored(joined.select("node", F.coalesce("wider", "component").alias("component")), "groups")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document: ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -128,24 +136,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     # Members of buckets that hold more than one set.
     members = classes.select("node", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(
-        F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", "band")).alias("leader")
-    )
-    buckets = stored(members.join(shared.where("n > 1").drop("n"), ["band", "key"]), "buckets")
+    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = stored(members.join(shared.drop("n"), ["band", "key"]), "buckets")
     sketches = classes.select("node", "sketch")
     limit = most_differing_bits(percent / 100)
 
-    # The most similar leaders of each set.
-    to_leader = (
-        buckets.where("node <> leader").select("node", "leader").distinct()
-        .join(sketches, "node")
-        .join(sketches.toDF("leader", "other"), "leader")
-        .select("node", "leader", differing_bits("sketch", "other").alias("apart"))
-        .where(F.col("apart") <= limit)
-    )
-    nearest = Window.partitionBy("node").orderBy("apart", "leader")
-    first = to_leader.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= LEADERS)
-
     wanted = buckets.select("node").distinct()
     texts = source.toDF("node", "text").join(wanted, "node")
     sets = stored(texts.mapInArrow(_sets, "node long, own binary").dropDuplicates(["node"]), "sets")
@@ -155,21 +150,44 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         both = pairs.join(sets.toDF("a", "own_a"), "a").join(sets.toDF("b", "own_b"), "b")
         return both.select("a", "b", "own_a", "own_b").mapInArrow(_alike(percent), "a long, b long")
 
-    links = stored(confirmed(first.select(F.col("node").alias("a"), F.col("leader").alias("b"))), "links")
-    group = components(links)
+    def placed(group: DataFrame) -> DataFrame:
+        return buckets.join(group, "node")
+
+    def to_leaders(group: DataFrame, turn: int) -> DataFrame:
+        """Each set with the most similar leaders of its buckets that are not in its
+        group.  Every turn draws other leaders."""
+        members = placed(group)
+        drawn = members.groupBy("band", "key").agg(
+            F.min_by(F.struct("node", "component"), F.xxhash64("node", "band", F.lit(turn))).alias("leader"),
+            (F.min("component") < F.max("component")).alias("split"),
+        )
+        near = Window.partitionBy("a").orderBy("apart", "b")
+        return (
+            members.join(drawn.where("split"), ["band", "key"])
+            .where("component <> leader.component")
+            .select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
+            .distinct()
+            .join(sketches.toDF("a", "sketch_a"), "a")
+            .join(sketches.toDF("b", "sketch_b"), "b")
+            .select("a", "b", differing_bits("sketch_a", "sketch_b").alias("apart"))
+            .where(F.col("apart") <= limit)
+            .withColumn("n", F.row_number().over(near))
+            .where(F.col("n") <= LEADERS)
+        )
+
+    group = classes.select("node", F.col("node").alias("component"))
+    for turn in range(TURNS):
+        group = merged(group, confirmed(to_leaders(group, turn)))
 
     # All pairs of different groups in one bucket, but those inside the largest group.
-    placed = buckets.join(group, "node", "left").select(
-        "band", "key", "node", F.coalesce("component", "node").alias("component")
-    )
-    tally = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
+    tally = placed(group).groupBy("band", "key", "component").agg(F.count("*").alias("n"))
     mixed_up = (
         tally.groupBy("band", "key")
         .agg(F.count("*").alias("groups"), F.max(F.struct("n", "component"))["component"].alias("main"))
         .where("groups > 1")
     )
     left = stored(
-        placed.join(mixed_up.drop("groups"), ["band", "key"]).join(classes.select("node", "bands", "sketch"), "node"),
+        placed(group).join(mixed_up.drop("groups"), ["band", "key"]).join(classes.select("node", "bands", "sketch"), "node"),
         "left",
     )
     other = left.select("band", "key", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "main", "bands", "sketch")))
@@ -183,11 +201,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
-    more = stored(confirmed(between), "links")
-    joined = links.union(more) if not more.isEmpty() else None
-    group = components(joined) if joined is not None else group
+    group = merged(group, confirmed(between))
 
-    named = classes.join(group, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
+    named = classes.join(group, "node").select("same", "component")
     out = signed.select("doc_id", "n_shingles", "same").join(named, "same", "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component", "doc_id"))
     own = F.when(F.col("doc_id").isNotNull(), own)
