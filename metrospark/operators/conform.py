@@ -78,11 +78,12 @@ def attach_areas(rows: DataFrame, areas: DataFrame) -> DataFrame:
     Resolving the distinct (code, title) areas once and joining them back is
     cheaper than running the crosswalk joins over every report line: the area
     table is as small as the list of places, and adaptive execution broadcasts
-    it.  Every row finds its area, so no row is dropped."""
-    return rows.join(
-        areas.select("id_code", "regional_title", "region_id", "region_name"),
-        ["id_code", "regional_title"],
+    it.  Every row finds its area, one without code or title too, so no row is dropped."""
+    own = areas.select(
+        F.col("id_code").alias("_code"), F.col("regional_title").alias("_title"), "region_id", "region_name"
     )
+    same = F.col("id_code").eqNullSafe(F.col("_code")) & F.col("regional_title").eqNullSafe(F.col("_title"))
+    return rows.join(own, same).drop("_code", "_title")
 
 
 def _pairs(areas: DataFrame) -> DataFrame:
