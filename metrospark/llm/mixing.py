@@ -20,6 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .components import stored
+
 DIMENSIONS = ("source", "lang", "topic")
 LEAST_SHARE = 0.005
 #: Share of the tokens to keep, and the exponent of the targets.
@@ -30,7 +32,7 @@ OTHERS = "(others)"
 TOPICS = {
     "legal": r"(?i)\b(licen[sc]e|copyright|all rights reserved|terms of (use|service)|warranty)\b",
     "table": r"(\|[^|\n]{1,40}){6}",
-    "contact": r"[\w.+-]+@[\w-]+\.[a-z]{2,}|\+?\d[\d ()-]{8,}\d",
+    "contact": r"\w@[\w-]+\.[a-z]{2,}|\+?\d[\d ()-]{8,}\d",
     "configuration": r"(?im)(password|secret|token|api_?key)\s*[:=]",
 }
 
@@ -100,7 +102,8 @@ def mix(docs: DataFrame, keep: float = KEEP, flatten: float = FLATTEN) -> DataFr
     )
     names = [f"mix_{d}" for d in DIMENSIONS]
     large = {}
-    counted = named.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens"))
+    # Stored, so that the texts are read once for all figures below.
+    counted = stored(named.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")), "cells")
     shares = counted.groupingSets([[n] for n in names], *names).agg(F.sum("tokens").alias("tokens"))
     # Each dimension sums to the total, so the three together are three times that.
     rows = shares.crossJoin(F.broadcast(shares.agg((F.sum("tokens") / len(names)).alias("total")))).where(
