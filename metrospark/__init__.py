@@ -7,7 +7,7 @@ compound growth and shift-share.  A second family of jobs classifies patent
 records, places their inventors inside region polygons and counts activity per
 region with fractional weights.
 
-Every operator takes and returns lazy DataFrames; nothing is collected to the
+Every operator takes and returns lazy DataFrames; only bounded values are collected to the
 driver.  Sub-packages:
 
 * ``functions`` - column expressions (name normalisation, code rules, rounding,
