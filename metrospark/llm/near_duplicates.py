@@ -10,7 +10,9 @@
 4. Each set meets one leader in each of its buckets and is compared in full with the
    most similar ones.  A few turns of this join most groups with few comparisons.
 5. Buckets whose members still belong to different groups are searched for all links
-   between these groups.  So no link that could join two groups is lost.
+   between these groups.  So no link that could join two groups is lost.  Small buckets
+   are searched pair by pair.  In large ones the sets are cut into blocks, and a task
+   compares a block with the sets outside the largest group; only links leave it.
 
 A link needs a Jaccard similarity of 0.8 of the full sets.
 """
@@ -33,6 +35,9 @@ from .words import spaced_words, utf8
 BANDS, ROWS, SAMPLES, BITS = 28, 4, 256, 1024
 #: Turns in which sets meet leaders, and leaders that a set is compared with in full.
 TURNS, LEADERS = 3, 2
+#: Members of the largest bucket that is searched pair by pair, and the shingles that a
+#: block of sets holds (a longer set is a block of its own).
+PAIRED, BLOCK = 32, 2**17
 _SIGNATURE = "n_shingles long, same binary, bands array<long>, sketch array<long>"
 _FACTORS = mixed(np.arange(SAMPLES), 11) | np.uint64(1)
 _MASKS = mixed(np.arange(SAMPLES), 12)
@@ -103,6 +108,33 @@ def _alike(percent: int):
     return check
 
 
+def _across(percent: int, limit: int):
+    """Links between the sets of one block (``b``) and other sets (``a``)."""
+
+    def compare(others: pa.Table, block: pa.Table) -> pa.Table:
+        found_a, found_b = [], []
+        if others.num_rows and block.num_rows:
+            sets = [np.frombuffer(v.as_py(), np.uint64) for v in block["own"]]
+            sizes = np.array([len(v) for v in sets])
+            starts = np.cumsum(sizes) - sizes
+            known, place = np.unique(np.concatenate(sets), return_inverse=True)
+            nodes, groups = block["b"].to_numpy(), block["component"].to_numpy()
+            sketches = np.array(block["sketch"].to_pylist(), np.int64)
+            for row in others.select(["a", "component", "sketch", "own"]).to_batches():
+                for a, component, sketch, own in zip(*row.columns, strict=True):
+                    apart = np.bitwise_count((sketches ^ np.array(sketch.as_py(), np.int64)).view(np.uint64)).sum(axis=1)
+                    near = (apart <= limit) & (groups != component.as_py())
+                    if near.any():
+                        own = np.frombuffer(own.as_py(), np.uint64)
+                        shared = np.add.reduceat(np.isin(known, own)[place], starts, dtype=np.int64)
+                        hits = nodes[near & (100 * shared >= percent * (sizes + len(own) - shared))]
+                        found_a += [a.as_py()] * len(hits)
+                        found_b += hits.tolist()
+        return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
+
+    return compare
+
+
 def differing_bits(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(BITS // 64)), F.lit(0))
 
@@ -129,7 +161,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     present = signed.where("n_shingles > 0 and doc_id is not null")
     classes = stored(
         present.groupBy("same").agg(
-            F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+            F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
         ),
         "classes",
     )
@@ -179,29 +211,63 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     for turn in range(TURNS):
         group = merged(group, confirmed(to_leaders(group, turn)))
 
-    # All pairs of different groups in one bucket, but those inside the largest group.
+    # Links between different groups in one bucket; those inside the largest are known.
     tally = placed(group).groupBy("band", "key", "component").agg(F.count("*").alias("n"))
     mixed_up = (
         tally.groupBy("band", "key")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("n", "component"))["component"].alias("main"))
+        .agg(F.count("*").alias("groups"), F.sum("n").alias("members"), F.max(F.struct("n", "component"))["component"].alias("main"))
         .where("groups > 1")
     )
-    left = stored(
-        placed(group).join(mixed_up.drop("groups"), ["band", "key"]).join(classes.select("node", "bands", "sketch"), "node"),
-        "left",
-    )
-    other = left.select("band", "key", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "main", "bands", "sketch")))
-    shares = F.zip_with("bands", "bands_b", lambda x, y: x == y)
-    between = (
-        left.where("component <> main")
-        .join(other, ["band", "key"])
-        .where("component <> component_b and (component_b = main or node < node_b)")
-        .where(differing_bits("sketch", "sketch_b") <= limit)
-        .where(F.array_position(shares, F.lit(True)) == F.col("band") + 1)
-        .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
-        .distinct()
-    )
-    group = merged(group, confirmed(between))
+    left = stored(placed(group).join(mixed_up.drop("groups"), ["band", "key"]), "left")
+
+    def pair_by_pair(few: DataFrame) -> DataFrame:
+        few = few.join(classes.select("node", "bands", "sketch"), "node")
+        other = few.select("band", "key", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "bands", "sketch")))
+        shares = F.zip_with("bands", "bands_b", lambda x, y: x == y)
+        return confirmed(
+            few.where("component <> main")
+            .join(other, ["band", "key"])
+            .where("component <> component_b and (component_b = main or node < node_b)")
+            .where(differing_bits("sketch", "sketch_b") <= limit)
+            .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+            .distinct()
+        )
+
+    def block_by_block(many: DataFrame) -> DataFrame:
+        """Each set has its block in the largest of its buckets.  The sets outside a
+        bucket's main group meet all blocks that have members in the bucket."""
+        facts = classes.select("node", "n_shingles", "sketch")
+        sized = many.join(facts.drop("sketch"), "node")
+        size = sized.groupBy("band", "key").agg(F.sum("n_shingles").alias("size"))
+        homes = sized.join(size, ["band", "key"]).groupBy("node", "component").agg(F.max(F.struct("size", "band", "key")).alias("home"))
+        part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home.size") / BLOCK))
+        blocks = stored(homes.select("node", "component", F.xxhash64("home.band", "home.key", part).alias("block")), "blocks")
+        present = many.join(blocks.select("node", "block"), "node").select("band", "key", "block").distinct()
+        meets = stored(
+            many.where("component <> main").select("band", "key", "node", "component")
+            .join(present, ["band", "key"])
+            .select("node", "component", "block")
+            .distinct()
+            .join(facts, "node"),
+            "meets",
+        )
+        # The sets that meet a block are dealt to as many tasks as their size asks for.
+        turns = meets.groupBy("block").agg(F.ceil(F.sum("n_shingles") / (8 * BLOCK)).alias("turns"))
+        full = sets.join(facts.drop("n_shingles"), "node")
+        others = (
+            meets.drop("n_shingles", "sketch").join(turns, "block").join(full, "node")
+            .select("block", F.pmod(F.xxhash64("node", F.lit(1)), "turns").alias("turn"), F.col("node").alias("a"), "component", "sketch", "own")
+        )
+        held = (
+            blocks.join(turns, "block").join(full, "node")
+            .select("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)).alias("turn"), F.col("node").alias("b"), "component", "sketch", "own")
+        )
+        held = held.toDF(*held.columns)  # its own columns, though both sides read the same tables
+        both = others.groupBy("block", "turn").cogroup(held.groupBy("block", "turn"))
+        return both.applyInArrow(_across(percent, limit), "a long, b long")
+
+    small = F.col("members") <= PAIRED
+    group = merged(group, pair_by_pair(left.where(small)).union(block_by_block(left.where(~small))))
 
     named = classes.join(group, "node").select("same", "component")
     out = signed.select("doc_id", "n_shingles", "same").join(named, "same", "left")

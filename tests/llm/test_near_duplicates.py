@@ -50,6 +50,23 @@ def test_matches_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_large_buckets_of_barely_linked_sets(spark, monkeypatch):
+    """Copies at about the limit, so that many have one link or none; several blocks."""
+    monkeypatch.setattr(nd, "BLOCK", 2000)
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(120)]
+    docs = []
+    for k in range(300):
+        own = list(base)
+        for at in rng.sample(range(120), rng.choice([4, 6, 7, 8])):
+            own[at] = f"x{rng.randrange(10**6)}"
+        docs.append((k, " ".join(own)))
+    want = brute(docs)
+    assert len({c for _, c in want.values()}) > 3
+    rows = nd.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = [(4, "a b c d"), (4, "a b c d"), (None, "a b c d"), (9, "a b c d")]
     frame = spark.createDataFrame(docs, "doc_id long, text string")
