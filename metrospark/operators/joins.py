@@ -25,13 +25,12 @@ def skew_split_join(
     how: str = "inner",
     hot_share: float = 0.001,
     salts: int = 32,
-    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` with hot keys salted.
 
-    Hot keys are found on ``key_source`` (a cheap one-column scan of the raw
-    table, by default ``fact`` itself); there are at most 1 / hot_share of
-    them, so their list is broadcast.  Fact rows of a hot key, and rows with a
+    Hot keys are found among the rows of ``fact``, since a key can be rare in
+    the table behind them; there are at most 1 / hot_share of them, so their
+    list is broadcast.  Fact rows of a hot key, and rows with a
     NULL key, get a salt in [0, salts) derived from the row's content
     (deterministic, so a retried task reproduces it); the dimension rows of a
     hot key are repeated once per salt.  The join then runs on (key, salt) as
@@ -40,8 +39,7 @@ def skew_split_join(
     row meets exactly one copy of its dimension rows."""
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
-    source = key_source if key_source is not None else fact.select(key)
-    hot = F.broadcast(hot_keys(source, key, hot_share).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(fact.select(key), key, hot_share).withColumn("_hot", F.lit(True)))
     k = F.col(key)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.join(hot, key, "left").withColumn(

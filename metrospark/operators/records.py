@@ -19,9 +19,13 @@ def classify_by_exists(
 ) -> DataFrame:
     """One row per entity having a classification row in subsection ``scope``;
     'Space' when any of its rows has a group starting with ``special_prefix``,
-    else 'Aviation'.  A single grouping pass replaces a correlated EXISTS."""
+    else 'Aviation'.  Rows that can't matter are left out in the scan, so only
+    the others are grouped."""
     return (
-        cpc.groupBy("patent_id")
+        cpc.filter(
+            (F.col("subsection_id") == F.lit(scope)) | F.col("group_id").startswith(special_prefix)
+        )
+        .groupBy("patent_id")
         .agg(
             F.bool_or(F.coalesce(F.col("subsection_id") == F.lit(scope), F.lit(False))).alias("_in"),
             F.bool_or(
@@ -40,11 +44,14 @@ def recent_us_patents(
     patents: DataFrame, y0: int, y1: int, country: str = "US", kind: str = "utility"
 ) -> DataFrame:
     """patent_id and grant year of patents of one country and type within
-    [y0, y1]; the year is the first four characters of the ISO date."""
+    [y0, y1]; the year is the first four characters of the ISO date.  The plain
+    range on the date says the same in a form that reaches the scan."""
     year = year_prefix("date")
     return patents.filter(
         (F.col("country") == F.lit(country))
         & (F.col("type") == F.lit(kind))
+        & (F.col("date") >= F.lit(f"{y0:04d}"))
+        & (F.col("date") < F.lit(f"{y1 + 1:04d}"))
         & year.between(y0, y1)
     ).select(F.col("id").alias("patent_id"), year.alias("year"))
 
@@ -59,21 +66,18 @@ def scoped_inventor_rows(
     return inventors.select("patent_id", "location_id").join(scope, "patent_id")
 
 
-def located(
-    rows: DataFrame, locations: DataFrame, how: str = "inner", key_source: DataFrame | None = None
-) -> DataFrame:
+def located(rows: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:
     """Attach location country and coordinates to inventor rows.
 
     ``location_id`` is heavily skewed (one location can hold a tenth of all
-    rows), so hot keys are salted; ``key_source`` (the raw inventor table's
-    location column) is where they are counted."""
+    rows), so hot keys are salted."""
     loc = locations.select(
         F.col("id").alias("location_id"),
         F.col("country").alias("loc_country"),
         F.col("latitude").alias("lat"),
         F.col("longitude").alias("lon"),
     )
-    return skew_split_join(rows, loc, "location_id", how, key_source=key_source)
+    return skew_split_join(rows, loc, "location_id", how)
 
 
 def contributor_points(
@@ -87,7 +91,7 @@ def contributor_points(
         & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull()
     )
-    return located(rows, us_locations, key_source=inventors.select("location_id")).select(
+    return located(rows, us_locations).select(
         "lat", "lon", "year", "category", "patent_id"
     )
 

@@ -132,7 +132,8 @@ def patenting_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark ML's normal-equation solver aggregates the Gram matrix across the
     executors; only the small coefficient summary reaches the driver.  Returns
     one row per term with coefficient, standard error, t and p values, plus
-    the fit's R^2 and observation count in every row."""
+    the fit's R^2 and observation count in every row.  With too few regions for a
+    fit, the figures are NULL and the count says why."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
@@ -145,21 +146,18 @@ def patenting_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     data = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(feats)
     n = data.count()
-    if n <= len(PREDICTORS) + 1:
-        return spark.createDataFrame(
-            [], "term string, coefficient double, std_error double, t_value double,"
-            " p_value double, r2 double, n bigint"
-        )
+    terms = PREDICTORS + ["intercept"]
+    result = (
+        "term string, coefficient double, std_error double, t_value double,"
+        " p_value double, r2 double, n bigint"
+    )
+    if n <= len(terms):
+        return spark.createDataFrame([(t, *[None] * 5, n) for t in terms], result)
     model = LinearRegression(solver="normal", regParam=0.0).fit(data)
     s = model.summary
-    terms = PREDICTORS + ["intercept"]
     coefs = list(model.coefficients) + [model.intercept]
     rows = [
         (t, float(c), float(se), float(tv), float(pv), float(s.r2), int(n))
         for t, c, se, tv, pv in zip(terms, coefs, s.coefficientStandardErrors, s.tValues, s.pValues)
     ]
-    return spark.createDataFrame(
-        rows,
-        "term string, coefficient double, std_error double, t_value double,"
-        " p_value double, r2 double, n bigint",
-    )
+    return spark.createDataFrame(rows, result)

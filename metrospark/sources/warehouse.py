@@ -55,6 +55,7 @@ WAREHOUSE_LAYERS = {
     "population": "region_population",
     "recent_split": "recent_region_year_split",
     "centroids": "region_centroids",
+    "regions": "regions_simplified",
 }
 
 
@@ -62,12 +63,13 @@ def load_warehouse(spark, root: str) -> dict:
     """Open the layers present under a warehouse folder.
 
     Returns a dict of DataFrames keyed by layer name; absent optional layers
-    are left out.  When both the core panel and the population exist, an
-    ``enriched`` layer (national share and rate per 100,000) is added and
-    persisted, since dashboards and reports read it many times."""
+    are left out; ``regions`` holds the simplified shapes.  With a core panel, an
+    ``enriched`` layer (national share and, where the population exists, rate per
+    100,000) is added and persisted, since dashboards and reports read it many
+    times."""
     from pyspark.sql.utils import AnalysisException
 
-    from ..operators.metrics import enrich
+    from ..operators.metrics import add_national_share, enrich
 
     out = {}
     for name, folder in WAREHOUSE_LAYERS.items():
@@ -75,6 +77,8 @@ def load_warehouse(spark, root: str) -> dict:
             out[name] = spark.read.parquet(f"{root}/{folder}")
         except AnalysisException:
             continue
-    if "core" in out and "population" in out:
-        out["enriched"] = enrich(out["core"], out["population"]).persist()
+    if "core" in out:
+        core, people = out["core"], out.get("population")
+        enriched = add_national_share(core) if people is None else enrich(core, people)
+        out["enriched"] = enriched.persist()
     return out
