@@ -55,9 +55,9 @@ def shingles(text: bytes) -> np.ndarray:
 def samples(own: np.ndarray) -> np.ndarray:
     """The smallest value of the set under each of SAMPLES hash functions."""
     least = np.full(SAMPLES, 2**64 - 1, np.uint64)
-    for at in range(0, len(own), 1024):
-        part = (own[None, at : at + 1024] ^ _MASKS[:, None]) * _FACTORS[:, None]
-        np.minimum(least, part.min(axis=1), out=least)
+    for at in range(0, len(own), 64):  # small enough for the processor's cache
+        part = (own[at : at + 64, None] ^ _MASKS) * _FACTORS
+        np.minimum(least, part.min(axis=0), out=least)
     return least
 
 
