@@ -7,10 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numeric import round_half_even
 from ..functions.projection import albers_xy
 from ..operators import attribution, records
 from ..operators.concentration import concentration
-from ..operators.growth import growth_table
+from ..operators.growth import growth_table, shift_share
 from ..operators.rankings import rank_mobility
 from ..operators.spatial import DEFAULT_CELL, points_in_polygons
 from ..session import new_work_dir
@@ -129,3 +130,17 @@ def recent_rank_mobility(spark: SparkSession, data_dir: str, top_n: int = 10) ->
 
 def recent_growth_table(spark: SparkSession, data_dir: str, start=Y0, end=Y1, min_total=30.0):
     return growth_table(region_year_rollup(spark, data_dir), start, end, min_total)
+
+
+def recent_shift_share(spark: SparkSession, data_dir: str, start=Y0, end=Y1, top_n: int = 12):
+    """Why the leading regions' recent counts changed: growth of the whole field, their
+    mix of Aviation and Space, and their own performance.  The split is written once,
+    since totals and regions both read it."""
+    split = write_and_reload(
+        region_split(spark, data_dir), f"{new_work_dir(spark, 'warehouse')}/recent_region_year_split"
+    )
+    parts = shift_share(split, start, end, top_n, group="category")
+    # Counts have three decimals; so have their sums.
+    sums = {c: F.round(c, 3) for c in ("start_value", "end_value")}
+    change = F.round(F.col("end_value") - F.col("start_value"), 3)
+    return parts.withColumns({**sums, "actual_change": round_half_even(change, 1)})

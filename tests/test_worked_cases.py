@@ -1,12 +1,13 @@
 """Small cases with results worked out by hand."""
 
 import numpy as np
+import pytest
 
 from metrospark.operators import simplify
 from metrospark.operators.population import build_population
 from metrospark.operators.rankings import leaders
 from metrospark.operators.records import classify_by_exists, recent_us_patents
-from metrospark.plans import report_stats
+from metrospark.plans import attribution_jobs, report_stats
 from metrospark.sources.warehouse import load_warehouse, write_parquet
 
 
@@ -84,3 +85,25 @@ def test_rings_that_cross_themselves():
     assert simplify._ring_simple([*ring, ring[0]])
     ring[500], ring[15000] = ring[15000], ring[500]
     assert not simplify._ring_simple([*ring, ring[0]])
+
+
+def test_recent_shift_share(spark, monkeypatch):
+    """The field grows from 10 to 15 (g = 0.5), Aviation from 8 to 8, Space from 2 to 7."""
+    rows = [
+        ("1", "A", 2016, "Aviation", 6.0),
+        ("1", "A", 2024, "Aviation", 5.0),
+        ("1", "A", 2016, "Space", 2.0),
+        ("1", "A", 2024, "Space", 6.0),
+        ("2", "B", 2016, "Aviation", 2.0),
+        ("2", "B", 2024, "Aviation", 3.0),
+        ("3", "C", 2024, "Space", 1.0),
+        ("3", "C", 2020, "Space", 99.0),
+    ]
+    split = spark.createDataFrame(
+        rows, "region_id string, region_name string, year int, category string, value double"
+    )
+    monkeypatch.setattr(attribution_jobs, "region_split", lambda *_: split)
+    got = {r["region_id"]: tuple(r)[2:] for r in attribution_jobs.recent_shift_share(spark, "").collect()}
+    assert got["1"] == pytest.approx((8.0, 11.0, 4.0, 1.0, -2.0, 3.0))
+    assert got["2"] == pytest.approx((2.0, 3.0, 1.0, -1.0, 1.0, 1.0))
+    assert got["3"] == pytest.approx((0.0, 1.0, 0.0, 0.0, 0.0, 1.0))
