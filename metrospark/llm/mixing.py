@@ -9,9 +9,9 @@ Targets flatten the corpus: a category's share is raised to the power ``flatten`
 that large sources give way to small ones.  No probability exceeds 1; a category that
 can't reach its target is kept whole and the others share the rest.
 
-A category with less than ``LEAST_SHARE`` of all tokens joins the others like it.  So
-a dimension has at most 1 / LEAST_SHARE + 1 categories, however many sources there
-are, and the cells that the driver rakes are bounded.
+Every category has a target of its own, however small it is.  The driver rakes up to
+``DRIVER_CELLS`` cells, which takes no Spark jobs; more of them stay a table that Spark
+rakes in the same way.
 """
 
 from __future__ import annotations
@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from .components import stored
 
 DIMENSIONS = ("source", "lang", "topic")
-LEAST_SHARE = 0.005
+DRIVER_CELLS = 100_000
 #: Share of the tokens to keep, and the exponent of the targets.
 KEEP, FLATTEN = 0.9, 0.7
-OTHERS = "(others)"
 
 #: What a text is mostly made of, by the first expression it matches.
 TOPICS = {
@@ -82,6 +81,59 @@ def rake(cells: np.ndarray, tokens: np.ndarray, keep: float, flatten: float, rou
     return chance
 
 
+def _targets(cells: DataFrame, name: str, total: float, flatten: float) -> DataFrame:
+    """What ``attainable`` gives, as a table: each category of ``name`` with its ``target``."""
+    have = cells.groupBy(name).agg(F.sum("tokens").cast("double").alias("have"))
+    have = stored(have.withColumn("wanted", F.pow("have", F.lit(flatten))), "targets")
+    level, full = 0.0, -1
+    while True:
+        is_full = F.col("wanted") * level >= F.col("have")
+        row = have.agg(
+            F.count_if(is_full).alias("full"),
+            F.sum(F.when(is_full, F.col("have")).otherwise(0.0)).alias("tokens"),
+            F.sum(F.when(is_full, 0.0).otherwise(F.col("wanted"))).alias("wanted"),
+        ).first()
+        if row.full == full or not row.wanted:
+            return have.select(name, F.least("have", F.col("wanted") * level).alias("target"))
+        level, full = (total - row.tokens) / row.wanted, row.full
+
+
+def rake_table(cells: DataFrame, keep: float, flatten: float, rounds: int = 200) -> DataFrame:
+    """``rake`` for a table of cells: the columns of categories, and ``tokens``.  Adds
+    ``mix_chance``."""
+    names = [c for c in cells.columns if c != "tokens"]
+    total = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    targets = [_targets(cells, n, total, flatten) for n in names]
+    raked = cells.withColumn("mix_chance", F.lit(float(keep)))
+    for _ in range(rounds):
+        after = raked.withColumn("before", F.col("mix_chance"))
+        for name, target in zip(names, targets, strict=True):
+            now = after.groupBy(name).agg(F.sum(F.col("mix_chance") * F.col("tokens")).alias("now"))
+            factor = F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(1.0)
+            factors = now.join(target, name).select(name, factor.alias("factor"))
+            chance = F.least(F.lit(1.0), F.col("mix_chance") * F.col("factor"))
+            after = after.join(factors, name).withColumn("mix_chance", chance).drop("factor")
+        after = stored(after, "chances")
+        raked = after.drop("before")
+        if after.where(F.abs(F.col("mix_chance") - F.col("before")) >= 1e-9).isEmpty():
+            break
+    return raked
+
+
+def _chances(cells: DataFrame, keep: float, flatten: float) -> DataFrame:
+    """The cells with ``mix_chance``, raked where they fit."""
+    if cells.count() > DRIVER_CELLS:
+        return rake_table(cells, keep, flatten).drop("tokens")
+    names = [c for c in cells.columns if c != "tokens"]
+    rows = cells.orderBy(*names).collect()
+    numbers = [{v: k for k, v in enumerate(sorted({r[n] for r in rows}))} for n in names]
+    table = np.array([[m[r[n]] for m, n in zip(numbers, names, strict=True)] for r in rows], np.int64)
+    chance = rake(table.reshape(-1, len(names)), np.array([r.tokens for r in rows], float), keep, flatten)
+    schema = ", ".join(f"{n} string" for n in names) + ", mix_chance double"
+    found = [(*(r[n] for n in names), float(c)) for r, c in zip(rows, chance, strict=True)]
+    return F.broadcast(cells.sparkSession.createDataFrame(found, schema))
+
+
 def mix(docs: DataFrame, keep: float = KEEP, flatten: float = FLATTEN) -> DataFrame:
     """``docs`` with ``mix_topic``, ``mix_tokens``, ``mix_chance`` and ``mix_kept``.
 
@@ -90,7 +142,6 @@ def mix(docs: DataFrame, keep: float = KEEP, flatten: float = FLATTEN) -> DataFr
     are kept or left out together.  Documents without tokens have no say in the shares
     and are kept like the others of their cell.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     named = docs.withColumns(
         {
@@ -101,28 +152,11 @@ def mix(docs: DataFrame, keep: float = KEEP, flatten: float = FLATTEN) -> DataFr
         }
     )
     names = [f"mix_{d}" for d in DIMENSIONS]
-    large = {}
     # Stored, so that the texts are read once for all figures below.
-    counted = stored(named.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")), "cells")
-    shares = counted.groupingSets([[n] for n in names], *names).agg(F.sum("tokens").alias("tokens"))
-    # Each dimension sums to the total, so the three together are three times that.
-    rows = shares.crossJoin(F.broadcast(shares.agg((F.sum("tokens") / len(names)).alias("total")))).where(
-        F.col("tokens") >= LEAST_SHARE * F.col("total")
-    )
-    found = rows.select(*names).collect()
-    for name in names:
-        large[name] = sorted({r[name] for r in found if r[name] is not None})
-    pooled = {n: F.when(F.col(n).isin(large[n]), F.col(n)).otherwise(OTHERS) for n in names}
-    cells = counted.withColumns(pooled).groupBy(*names).agg(F.sum("tokens").alias("tokens")).orderBy(*names).collect()
-    numbers = [{v: k for k, v in enumerate([*large[n], OTHERS])} for n in names]
-    table = np.array([[m[r[n]] for m, n in zip(numbers, names, strict=True)] for r in cells], np.int64)
-    chance = rake(table.reshape(-1, len(names)), np.array([r.tokens for r in cells], float), keep, flatten)
-    schema = ", ".join(f"cell_{n} string" for n in names) + ", mix_chance double"
-    chances = spark.createDataFrame([(*(r[n] for n in names), float(c)) for r, c in zip(cells, chance, strict=True)], schema)
-    on = [pooled[n] == F.col(f"cell_{n}") for n in names]
+    cells = stored(named.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")), "cells")
     # A uniform number for each id, the same in every run.
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("mix")), F.lit(2**40)) / 2.0**40
-    joined = named.join(F.broadcast(chances), on, "left")
+    joined = named.join(_chances(cells, keep, flatten), names, "left")
     return joined.withColumn("mix_kept", draw < F.col("mix_chance")).select(
         *docs.columns, "mix_topic", "mix_tokens", "mix_chance", "mix_kept"
     )

@@ -4,7 +4,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from metrospark.llm.mixing import FLATTEN, KEEP, attainable, mixture, rake
+from metrospark.llm import mixing
+from metrospark.llm.mixing import FLATTEN, KEEP, attainable, mixture, rake, rake_table
 
 
 def test_raking_meets_all_targets():
@@ -20,6 +21,16 @@ def test_raking_meets_all_targets():
         assert np.bincount(own, tokens * chance) == pytest.approx(target, rel=1e-3)
 
 
+def test_table_of_cells_is_raked_alike(spark):
+    rng = np.random.default_rng(3)
+    cells = np.array([(a, b) for a in range(40) for b in range(3)])
+    tokens = rng.integers(0, 2000, len(cells)) * np.where(cells[:, 0] == 0, 50, 1)
+    rows = [(int(a), int(b), int(t)) for (a, b), t in zip(cells, tokens)]
+    got = rake_table(spark.createDataFrame(rows, "a int, b int, tokens long"), 0.8, 0.7, rounds=2)
+    chances = {(r.a, r.b): r.mix_chance for r in got.collect()}
+    assert [chances[a, b] for a, b, _ in rows] == pytest.approx(rake(cells, tokens.astype(float), 0.8, 0.7, rounds=2))
+
+
 def test_attainable_parts():
     assert attainable(np.array([10.0, 100.0]), np.array([1.0, 1.0]), 60).tolist() == [10, 50]
     assert attainable(np.array([10.0, 20.0]), np.array([1.0, 9.0]), 30).tolist() == [10, 20]
@@ -46,6 +57,17 @@ def test_sample_has_the_wanted_shares(spark):
     assert mixture(frame).sort("doc_id").collect() == sorted(rows)
 
 
+def test_small_sources_have_their_own_targets(spark, monkeypatch):
+    rows = [(i, "word " * 9 + "word", "big" if i % 3 == 0 else f"s{i}", "en") for i in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    got = {r.doc_id: r.chance for r in mixture(frame).collect()}
+    kept = {big: np.mean([c for i, c in got.items() if (i % 3 == 0) == big]) for big in (True, False)}
+    assert kept[True] == pytest.approx(0.7, abs=0.01)
+    assert kept[False] == pytest.approx(1, abs=0.01)
+    monkeypatch.setattr(mixing, "DRIVER_CELLS", 0)
+    assert {r.doc_id: r.chance for r in mixture(frame).collect()} == pytest.approx(got, abs=1e-6)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, source string, lang string"
     docs = [(1, None, None, None), (2, "", "a", "en"), (3, "a b\nc", "a", None), (3, "a b\nc", "a", None), (None, "x", "b", "en")]
