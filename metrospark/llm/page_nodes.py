@@ -85,7 +85,8 @@ class Page(HTMLParser):
         self.ends = [0]
         self.children = [0]
         self.pieces: list[tuple[int, str | None]] = []
-        self.open: list[tuple[str, int]] = [("", 0)]
+        #: Tag, node, and whether the element hides its text.
+        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.links, self.hidden = 0, 0
         self.linked: list[bool] = []
         self.feed(html)
@@ -94,9 +95,9 @@ class Page(HTMLParser):
             self._pop()
 
     def _pop(self) -> None:
-        tag, node = self.open.pop()
+        tag, node, hides = self.open.pop()
         self.links -= tag == "a"
-        self.hidden -= tag in HIDDEN
+        self.hidden -= hides
         if tag not in INLINE:
             self.ends[node] = len(self.rows)
             self._piece(None)
@@ -120,7 +121,7 @@ class Page(HTMLParser):
                 self._piece(" ")
             elif tag not in VOID:
                 self.links += tag == "a"
-                self.open.append((tag, self.open[-1][1]))
+                self.open.append((tag, self.open[-1][1], False))
             return
         self._close_to({"p", "h1", "h2", "h3", "h4", "h5", "h6"} if tag != "body" else {"head"}, _CONTAINERS)
         if tag in _CLOSES:
@@ -136,8 +137,9 @@ class Page(HTMLParser):
         self.children[parent] += 1
         self.children.append(0)
         self.ends.append(0)
-        self.open.append((tag, len(self.rows) - 1))
-        self.hidden += tag in HIDDEN or "hidden" in given
+        hides = tag in HIDDEN or "hidden" in given
+        self.open.append((tag, len(self.rows) - 1, hides))
+        self.hidden += hides
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from metrospark.llm.page_layouts import training_pages
 from metrospark.llm.page_nodes import Page, kept_nodes, text_of
-from metrospark.llm.page_text import extract_text, features, model
+from metrospark.llm.page_text import extract_text, features, main_texts, model
 
 PAGE = """<html><head><title>No</title><style>p{}</style><script>if (a<b) "</p>"</script></head><body>
 <div class="cookie-banner">We use cookies. <button>OK</button></div><nav><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></nav>
@@ -32,6 +32,12 @@ def test_article_text(spark):
     assert extract_text(frame.limit(0)).collect() == []
 
 
+def test_hidden_notice_before_the_article():
+    notices = ["<div hidden><p>Please wait.</p></div>", "<p hidden>Please wait."]
+    pages = [PAGE.replace("<article>", f"{notice}<article>") for notice in notices]
+    assert main_texts(pages, model()) == [TEXT, TEXT]
+
+
 def test_unseen_layouts():
     right = 0
     for html in training_pages(200, seed=77):
