@@ -13,6 +13,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 HIDDEN = frozenset(
     "head title script style noscript template svg math iframe object canvas button select option textarea".split()
 )
+#: Elements that may stand in a head; any other one ends it.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes script style template".split())
 #: Elements that stand inside a line of text; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
@@ -115,7 +117,14 @@ class Page(HTMLParser):
             if self.open[k][0] in stops:
                 return
 
+    def _end_head(self) -> None:
+        """End an open head, as pages may leave out both ``</head>`` and ``<body>``."""
+        while self.open[-1][0] == "head":
+            self._pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag in INLINE:
             if tag == "br":
                 self._piece(" ")
@@ -148,6 +157,8 @@ class Page(HTMLParser):
             self._close_to({tag}, () if tag not in INLINE else _CONTAINERS)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\f\r"):
+            self._end_head()
         if not self.hidden:
             self._piece(data)
 

@@ -38,6 +38,15 @@ def test_hidden_notice_before_the_article():
     assert main_texts(pages, model()) == [TEXT, TEXT]
 
 
+def test_head_without_end():
+    page = PAGE.replace("</head><body>", "")
+    assert page != PAGE
+    assert main_texts([page], model()) == [TEXT]
+    for start in ("Some ", "<b>Some</b> ", "<p>Some "):
+        parsed = Page(f"<head><title>No</title>\n<noscript><img src=x></noscript><meta name=a>{start}text")
+        assert text_of(parsed, [True] * len(parsed.rows)) == "Some text"
+
+
 def test_unseen_layouts():
     right = 0
     for html in training_pages(200, seed=77):
