@@ -7,9 +7,12 @@
    ``WINDOW`` words or more always keep a gram in common.
 3. Each kept gram is joined to its first place in the corpus, and from there the
    match is extended line by line both ways.
-4. The later copy is deleted.  The first place of every passage stays.
+4. The first place may hold only part of a passage that other documents share.  So
+   grams whose matches end at the same point, before the same next line, are joined to
+   the first place among themselves, until no match grows.
+5. The later copy is deleted.  The first place of every passage stays.
 
-Documents come in order of ``doc_id``.  A gram meets only its first place, never all
+Documents come in order of ``doc_id``.  A gram meets only first places, never all
 others, so the work grows with the number of lines.
 """
 
@@ -18,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .components import stored
+
 GRAM, WINDOW = 25, 25
 #: A structure around the id, so that missing ids equal each other, and a hash of the text.
 _KEY = ("doc", "copy")
@@ -61,19 +66,18 @@ def _same(a: Column, b: Column) -> Column:
     return F.when(differs == 0, F.size(a)).otherwise(differs - 1).cast("int")
 
 
-def repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """Key and ``gone``, the lines to delete, of documents that have any."""
-    grams = kept_grams(docs, gram, window)
+def _runs(grams: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Each gram but the first of its ``group``, with the lines ``start`` to ``end``
+    that it shares with that first one, and the hashes ``before`` and ``after`` them."""
     place = F.struct(*_KEY, "line")
-    first = grams.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = grams.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     matches = (
-        grams.join(first.drop("n"), "gram")
+        grams.join(first.drop("n"), "group")
         .where(place != F.col("first"))
         .groupBy(*_KEY, F.col("first.doc").alias("doc1"), F.col("first.copy").alias("copy1"))
-        .agg(F.collect_set(F.struct("line", F.col("first.line").alias("line1"))).alias("anchors"))
+        .agg(F.collect_set(F.struct("line", F.col("first.line").alias("line1"), "group", "side")).alias("anchors"))
     )
     # One row for each document and each first holder of its passages.
-    hashes = docs.select(*_KEY, F.col("lines.hash").alias("own"))
     before = hashes.toDF("doc1", "copy1", "own1")
     both = matches.join(hashes, list(_KEY)).join(before, ["doc1", "copy1"])
 
@@ -82,10 +86,67 @@ def repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> D
         size = F.size("own")
         ahead = _same(F.slice("own", at, size), F.slice("own1", at1, size))
         back = _same(F.reverse(F.slice("own", F.lit(1), at)), F.reverse(F.slice("own1", F.lit(1), at1)))
-        return F.sequence(at - back + 1, at + ahead - 1)
+        return F.struct(
+            at.alias("line"),
+            anchor["group"].alias("group"),
+            anchor["side"].alias("side"),
+            (at - back + 1).alias("start"),
+            (at + ahead - 1).alias("end"),
+        )
+
+    runs = both.select(*_KEY, "own", F.explode(F.transform("anchors", run)).alias("run")).select(*_KEY, "own", "run.*")
+    return runs.withColumns({"before": F.get("own", F.col("start") - 2), "after": F.get("own", F.col("end"))}).drop("own")
+
+
+def _lines_of(runs: DataFrame) -> DataFrame:
+    """Key and ``gone``, the lines of all runs of a document."""
+    lines = F.transform("runs", lambda run: F.sequence(run["start"], run["end"]))
+    return (
+        runs.groupBy(*_KEY)
+        .agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+        .select(*_KEY, F.array_distinct(F.flatten(lines)).alias("gone"))
+    )
+
+
+def _growing(runs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The grams of ``runs`` in groups that share one more line on a ``side`` (-1 or 1),
+    if that line is still to be deleted from any but the first of the group."""
+    place = F.struct(*_KEY, "line")
+    sides = F.array(
+        F.struct(F.lit(-1).alias("side"), (F.col("start") - 1).alias("next"), F.col("before").alias("hash")),
+        F.struct(F.lit(1).alias("side"), (F.col("end") + 1).alias("next"), F.col("after").alias("hash")),
+    )
+    grams = (
+        runs.withColumnRenamed("side", "only")
+        .select(*_KEY, "line", "group", "only", F.inline(sides))
+        .where("hash is not null and only in (0, side)")
+        .join(gone, list(_KEY))
+        .select(
+            *_KEY,
+            "line",
+            F.xxhash64("group", F.col("next") - F.col("line"), "hash").alias("group"),
+            "side",
+            (~F.array_contains("gone", F.col("next"))).alias("stays"),
+        )
+    )
+    groups = grams.groupBy("group").agg(F.min(place).alias("first"), F.max(F.when(F.col("stays"), place)).alias("last"))
+    return grams.drop("stays").join(groups.where("last > first").select("group"), "group")
+
 
-    gone = F.array_distinct(F.flatten(F.transform("anchors", run)))
-    return both.select(*_KEY, F.explode(gone).alias("line")).groupBy(*_KEY).agg(F.collect_set("line").alias("gone"))
+def repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Key and ``gone``, the lines to delete, of documents that have any."""
+    hashes = docs.select(*_KEY, F.col("lines.hash").alias("own"))
+    grams = kept_grams(docs, gram, window).withColumnRenamed("gram", "group").withColumn("side", F.lit(0))
+    runs = found = stored(_runs(grams, hashes), "runs")
+    while True:
+        gone = _lines_of(found)
+        grams = stored(_growing(runs, gone), "growing")
+        if grams.isEmpty():
+            return gone
+        if runs is found:  # the first of these rounds; all read the hashes
+            hashes = stored(hashes, "hashes")
+        runs = stored(_runs(grams, hashes), "runs")
+        found = found.union(runs)
 
 
 def drop_repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:

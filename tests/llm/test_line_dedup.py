@@ -29,6 +29,22 @@ def test_repeated_passages_go_but_for_the_first(spark):
         assert text == (given[i] if i in (1, 2) else clean[i])
 
 
+def test_an_earlier_part_does_not_hide_the_whole_passage(spark):
+    rng = random.Random(4)
+    line = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(11))
+    docs, left = [], {}
+    for i in range(0, 100, 5):
+        passage = [line() for _ in range(7)]
+        for k, put in enumerate((passage[2:5], passage[1:6], passage, passage, passage)):
+            own = [line(), line()]
+            docs.append((i + k, "\n".join([own[0], *put, own[1]])))
+            if k != 1:  # its three lines from before are too short to be always found
+                kept = {0: put, 2: [passage[0], passage[6]]}.get(k, [])
+                left[i + k] = "\n".join([own[0], *kept, own[1]])
+    got = run(spark, docs)
+    assert {i: got[i] for i in left} == left
+
+
 def test_every_long_shared_run_is_found(spark):
     rng = random.Random(2)
     pool = [" ".join(f"p{k}x{j}" for j in range(rng.randrange(1, 20))) for k in range(300)]
