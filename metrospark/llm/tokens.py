@@ -81,7 +81,8 @@ class Encoder:
 
     A byte-level tokenizer never joins a word with the white space after it.  So a
     text is cut into lines and words, and the tokenizer encodes each distinct word
-    once.  Other tokenizers, and texts with wide gaps, encode whole texts.
+    once.  Other tokenizers, and texts with wide gaps or the name of an added token
+    such as ``<|endoftext|>``, encode whole texts.
     """
 
     def __init__(self, spec: str):
@@ -89,7 +90,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         plan = json.loads(spec)
         cut = plan.get("pre_tokenizer") or {}
@@ -112,7 +113,7 @@ class Encoder:
         return self.first[first] + b"".join(map(self.later.__getitem__, later))
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or has_wide_gap(text):
+        if not self.by_word or has_wide_gap(text) or any(name in text for name in self.added):
             return self._whole(text)
         return self.line_end.join(map(self._line, text.split("\n")))
 

@@ -16,7 +16,6 @@ from metrospark.session import new_work_dir
 @pytest.fixture(scope="module")
 def plain():
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     return lambda text: t.encode(text, add_special_tokens=False).ids
 
 
