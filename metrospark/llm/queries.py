@@ -9,6 +9,7 @@ from ..session import new_work_dir
 from ..sources.tables import read
 from . import token_store
 from .decontaminate import find_passages
+from .exact_duplicates import exact_duplicates
 from .line_dedup import drop_repeated_lines
 from .mixing import mixture
 from .near_duplicates import near_duplicates
@@ -72,3 +73,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-identical documents, and the one to keep of each."""
     return near_duplicates(read(spark, data_dir, "documents"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with the same text, and the one to keep of each."""
+    return exact_duplicates(read(spark, data_dir, "documents"))
