@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .fm_index import FMIndex
@@ -206,19 +206,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     return source.mapInArrow(search, f"doc_id {key}, {COLUMNS}")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` with all its columns, without the documents that ``find_passages`` calls
-    contaminated."""
+def is_contaminated(text: Column, benchmark: DataFrame, window: int = WINDOW) -> Column:
+    """What ``find_passages`` calls contaminated, for a text column of any table."""
     blocks = _blocks(benchmark, window)
-    source = docs.withColumn("_utf8", utf8("text"))
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = _search(batch.column("_utf8").to_pylist(), [b.value for b in blocks])
-            kept = pa.array([not c for c in found["contaminated"]], pa.bool_())
-            yield batch.drop_columns(["_utf8"]).filter(kept)
+            found = _search(batch.cast(pa.binary()).to_pylist(), [b.value for b in blocks])
+            yield pa.array(found["contaminated"], pa.bool_())
 
-    return source.mapInArrow(clean, docs.schema)
+    return search(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def _schema(batch: pa.RecordBatch) -> pa.Schema:

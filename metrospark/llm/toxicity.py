@@ -12,20 +12,18 @@ A few words can make a long document toxic, so a document is cut into passages o
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from .words import letter_words, utf8
 
-#: Most labelled documents of each class for training; longer ones are passed over.
-SAMPLE_DOCS = 1500
-SAMPLE_CHARS = 20_000
+#: Most labelled documents of each class for training, and the bytes of text after which
+#: no further one is added.
+SAMPLE_DOCS, SAMPLE_BYTES = 1500, 16_000_000
 PASSAGE = 8
 #: Words in training documents that an n-gram must occur in.
 LEAST_SEEN = 3
@@ -197,41 +195,42 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS, most: int = SAMPLE_BYTES) -> Model:
     """Train on at most ``size`` documents of each class that aren't held out.
 
-    ``labels`` needs ``doc_id`` and ``toxic`` (0 or 1; others are ignored).  The
-    sample is the documents with the smallest hashes of their id; texts of over
-    SAMPLE_CHARS bytes are left out of it.
+    ``labels`` needs ``doc_id`` and ``toxic`` (0 or 1; others are ignored).  The sample
+    is the documents with the smallest hashes of their id.  Texts are never cut; the one
+    with which a class exceeds ``most`` bytes is its last.
     """
     own = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select(
         "doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw")
     )
     drawn = [own.where(F.col("toxic") == k).orderBy("draw", "doc_id").limit(size) for k in (0, 1)]
     picked = F.broadcast(drawn[0].unionByName(drawn[1]).dropDuplicates(["doc_id"]))
-    texts = docs.select("doc_id", utf8("text").alias("text")).where(F.length("text") <= SAMPLE_CHARS)
-    rows = texts.join(picked, "doc_id").orderBy("draw", "doc_id", "text").collect()
+    texts = docs.select("doc_id", utf8("text").alias("text")).join(picked, "doc_id")
+    order = Window.partitionBy("toxic").orderBy("draw", "doc_id", "text")
+    before = F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    sample = texts.withColumn("before", before).where(F.coalesce("before", F.lit(0)) <= most)
+    rows = sample.orderBy("draw", "doc_id", "text").select("text", "toxic").collect()
     return train([bytes(r.text) for r in rows], np.array([r.toxic for r in rows], np.int64))
 
 
-def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    scorer = Scorer(model.value)
-    for batch in batches:
-        texts = batch.column("_utf8")
-        parts = (texts.slice(at, _TEXTS).to_pylist() for at in range(0, len(texts), _TEXTS))
-        scores = [score for part in parts for score in scorer.scores(part)]
-        kept = batch.drop_columns(["_utf8"])
-        yield kept.append_column("_score", pa.array(scores, pa.float64()))
-
-
-def add_scores(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with a column ``_score``, from 0 to 1, for the whole ``text``.
+def toxicity(spark: SparkSession, text: Column, model: Model) -> Column:
+    """The score of a whole text, from 0 to 1.
 
     A missing or empty text gets the score of no words.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    source = docs.withColumn("_utf8", utf8("text"))
-    return source.mapInArrow(partial(_score, model=sent), StructType([*docs.schema, StructField("_score", DoubleType())]))
+    sent = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = Scorer(sent.value)
+        for batch in batches:
+            texts = batch.cast(pa.binary())
+            parts = (texts.slice(at, _TEXTS).to_pylist() for at in range(0, len(texts), _TEXTS))
+            yield pa.array([score for part in parts for score in scorer.scores(part)], pa.float64())
+
+    return score(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -240,10 +239,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; labels of held-out documents are never
     used.  Repeated documents each get a row.
     """
-    scored = add_scores(docs.select("doc_id", "text"), fit(docs, labels))
-    return scored.select(
+    score = toxicity(docs.sparkSession, F.col("text"), fit(docs, labels))
+    return docs.select("doc_id", score.alias("score")).select(
         "doc_id",
         held_out().alias("held_out"),
-        F.col("_score").alias("score"),
-        (F.col("_score") >= THRESHOLD).cast("int").alias("predicted"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )

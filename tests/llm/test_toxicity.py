@@ -3,6 +3,7 @@
 import random
 import zlib
 
+from metrospark.llm import toxicity
 from metrospark.llm.toxicity import score_documents
 
 
@@ -43,3 +44,24 @@ def test_without_labels_nothing_is_toxic(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.predicted for r in score_documents(docs, none).collect()] == [0, 0]
     assert score_documents(docs.limit(0), none).collect() == []
+
+
+def test_long_documents_teach_and_are_judged_whole(spark):
+    docs, labels = table(240, random.Random(9))
+    filler = "the quiet river walks slowly to the evening garden of stone " * 400
+    # Every toxic text has over 20,000 bytes, with its insults in the middle.
+    long = [(i, f"{filler} {t} {filler}" if y else t) for (i, t), (_, y) in zip(docs, labels, strict=True)]
+    got = score_documents(
+        spark.createDataFrame(long, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    ).collect()
+    truth = dict(labels)
+    assert sum(r.predicted == truth[r.doc_id] for r in got) >= 0.97 * len(got)
+
+
+def test_training_text_is_bounded(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: seen.append((texts, labels.tolist())))
+    docs = spark.createDataFrame([(i, "x" * 100) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    toxicity.fit(docs, labels, size=10, most=450)
+    assert seen[0][1].count(0) == seen[0][1].count(1) == 5 and {len(t) for t in seen[0][0]} == {100}
