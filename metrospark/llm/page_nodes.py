@@ -77,12 +77,13 @@ class Page(HTMLParser):
     """The nodes of a page in order, and its text in pieces.
 
     ``rows`` has for each node: parent, depth, tag group, attribute groups, place among
-    its siblings, and the label of a training page.  ``pieces`` has (node, text); a
+    its siblings, and its ``data-article`` label if the page is for training.  ``pieces`` has (node, text); a
     text of None ends a block.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, training: bool = False):
         super().__init__(convert_charrefs=True)
+        self.training = training
         self.rows: list[tuple[int, ...]] = [(-1, 0, -1, 0, 0, 1)]
         self.ends = [0]
         self.children = [0]
@@ -122,6 +123,10 @@ class Page(HTMLParser):
         while self.open[-1][0] == "head":
             self._pop()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` up to the first ``>``, as browsers do."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _IN_HEAD:
             self._end_head()
@@ -141,7 +146,7 @@ class Page(HTMLParser):
         given = dict(attrs)
         names = " ".join(filter(None, (given.get(a) for a in ("class", "id", "role", "itemprop", "aria-label"))))
         parent = self.open[-1][1]
-        label = int(given.get("data-article") or 0)
+        label = int(given.get("data-article") or 0) if self.training else 0
         self.rows.append((parent, len(self.open), _GROUP.get(tag, -1), token_mask(names), self.children[parent], label))
         self.children[parent] += 1
         self.children.append(0)

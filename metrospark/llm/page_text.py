@@ -27,7 +27,7 @@ _PAGES = 200
 @lru_cache(maxsize=1)
 def model(pages: int = TRAINING_PAGES) -> Trees:
     """Trees trained on made-up pages of many layouts."""
-    parsed = [Page(html) for html in training_pages(pages)]
+    parsed = [Page(html, training=True) for html in training_pages(pages)]
     x = np.concatenate([features(p)[1:] for p in parsed])
     y = np.concatenate([[r[-1] for r in p.rows[1:]] for p in parsed]).astype(float)
     return fit_trees(x, y)

@@ -1,5 +1,7 @@
 """The pages in these tests are made up."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from metrospark.llm.page_layouts import training_pages
@@ -50,10 +52,22 @@ def test_head_without_end():
 def test_unseen_layouts():
     right = 0
     for html in training_pages(200, seed=77):
-        page = Page(html)
+        page = Page(html, training=True)
         kept = kept_nodes(page, model().log_odds(features(page)))
         assert all(kept[r[0]] for r, k in zip(page.rows[1:], kept[1:]) if k)
         truth = kept.copy()
         truth[:] = [r[-1] for r in page.rows]
         right += text_of(page, kept) == text_of(page, truth)
     assert right >= 190
+
+
+def test_any_text_is_a_page():
+    odd = ["<![foo[x]]>", "<![ x>", "<![CDATA[x]]>", "<!>", "<!x", "</ x>", "<?x", "&#99999999999;", "&#xD800;", "<a b=\"", "<!--", "\0"]
+    odd += [f"<div data-article={value}>" for value in ("news-12", "9" * 5000, "-1", '""')]
+    assert main_texts([PAGE.replace("<article>", f"{mark}<article>") for mark in odd[:3]], model()) == [TEXT] * 3
+    assert main_texts([PAGE.replace("<article>", f"{mark}<article>") for mark in odd[-4:]], model()) == [TEXT] * 4
+    rng = random.Random(5)
+    parts = [*odd, *"<>/!-[]&;=\"' ", "<p", "<table>", "</td>", "<script>", "</head>", "<title>", "hidden", "word"]
+    pages = ["".join(rng.choice(parts) for _ in range(rng.randrange(60))) for _ in range(3000)]
+    pages += [rng.randbytes(300).decode("latin-1") for _ in range(500)]
+    assert len(main_texts(pages + odd, model())) == len(pages + odd)
