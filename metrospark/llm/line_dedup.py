@@ -29,21 +29,24 @@ _KEY = ("doc", "copy")
 
 
 def hashed_lines(text: Column) -> Column:
-    """Each line's hash and its words, counted as single spaces plus one."""
+    """Each line's hash and its words, counted as single spaces plus one; a blank line
+    has none."""
     spaces = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     return F.transform(
         F.split(text, "\n"),
         lambda line: F.struct(
-            F.xxhash64(F.trim(line)).alias("hash"), (spaces(line) + 1).cast("long").alias("words")
+            F.xxhash64(F.trim(line)).alias("hash"),
+            F.when(F.trim(line) == "", 0).otherwise(spaces(line) + 1).cast("long").alias("words"),
         ),
     )
 
 
 def kept_grams(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """The winnowed grams: key, ``line`` (from 1) and ``gram``, the hash of its lines."""
+    """The winnowed grams: key, ``line`` (from 1) and ``gram``, the hash of its lines but
+    for blank ones."""
     lines = docs.select(*_KEY, F.posexplode("lines").alias("at", "own")).select(
         *_KEY, (F.col("at") + 1).alias("line"), "own.hash", "own.words"
-    )
+    ).where("words > 0")
     order = Window.partitionBy(*_KEY).orderBy("line")
     placed = lines.withColumn("start", F.sum("words").over(order) - F.col("words"))
     ahead = lambda words: Window.partitionBy(*_KEY).orderBy("start").rangeBetween(0, words - 1)

@@ -73,3 +73,11 @@ def test_odd_rows(spark):
     got = run(spark, docs)
     assert got == {1: None, 2: "", 3: "\n\n", 4: "", 5: "end", None: same, 7: "short"}
     assert run(spark, []) == {}
+
+
+def test_blank_lines_are_no_words(spark):
+    blank = "start\n" + "\n \n" * 60 + "end"
+    passage = "\n\n".join(" ".join(f"w{k}x{j}" for j in range(15)) for k in range(5))
+    docs = [(1, blank), (2, blank), (3, f"one\n\n{passage}\n\ntwo"), (4, f"three\n{passage}\nfour")]
+    got = run(spark, docs)
+    assert got == dict(docs) | {4: "three\nfour"}
