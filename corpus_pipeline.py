@@ -18,9 +18,12 @@ from metrospark.sources.tables import read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that score 0.7 or more."""
-    scored = toxicity.add_scores(docs, toxicity.fit(docs, read(spark, data_dir, "labels")))
-    return scored.where(F.col("_score") < toxicity.THRESHOLD).drop("_score")
+    """Leave out documents that score 0.7 or more; each row is judged by its own text.
+
+    Missing and empty texts stay, and so does everything if there are no toxic labels.
+    """
+    model = toxicity.fit(docs, read(spark, data_dir, "labels"))
+    return docs.where(toxicity.toxicity(spark, F.col("text"), model) < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,8 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents of which a twentieth or more is benchmark text."""
-    return decontaminate.drop_contaminated(docs, read(spark, data_dir, "benchmark"))
+    """Leave out documents of which a twentieth or more is benchmark text; each row is
+    judged by its own text, and missing and empty ones stay."""
+    return docs.where(~decontaminate.is_contaminated(F.col("text"), read(spark, data_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
