@@ -1,9 +1,9 @@
 """Find documents with the same text.
 
-Documents are grouped by a 128-bit hash of their text.  Of each hash that occurs more
-than once, the texts themselves are compared, so that a hash collision never joins
-different texts.  Copies meet as grouping keys, which Spark reduces to one text for
-each map task before the shuffle: the size of a group doesn't matter.
+Documents are grouped by a 128-bit hash of their text and by the text itself, so that a
+hash collision never joins different texts.  Copies meet as grouping keys, which Spark
+reduces to one text for each map task before the shuffle: the size of a group doesn't
+matter.  Each row then finds its group by the hash alone, if that has only one text.
 """
 
 from __future__ import annotations
@@ -32,20 +32,17 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = F.md5
     """
     texts = docs.select("doc_id", single_spaced(F.col("text")).alias("text")).withColumn("digest", digest(F.col("text")))
     rows = stored(texts.select("doc_id", "digest", F.sha2("text", 256).alias("text_sha256")), "digests")
-    repeated = stored(rows.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
-    copies = texts.join(repeated, "digest", "left_semi")
-    groups = copies.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    # The text is needed further only where a digest has several.
+    groups = texts.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     by_digest = stored(
         groups.groupBy("digest").agg(
             F.count("*").alias("n_texts"), F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
-        ),
+        ).where("group_size > 1"),
         "equal-texts",
     )
     found = rows.join(by_digest.where("n_texts = 1").drop("n_texts"), "digest", "left")
     collided = by_digest.where("n_texts > 1").select("digest")
     if not collided.isEmpty():
-        apart = copies.join(collided, "digest", "left_semi")
+        apart = texts.join(collided, "digest", "left_semi")
         exact = apart.join(groups.join(collided, "digest", "left_semi"), ["digest", "text"])
         found = found.join(collided, "digest", "left_anti").unionByName(
             exact.select("digest", "doc_id", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
