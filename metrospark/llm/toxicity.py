@@ -137,7 +137,7 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> Model:
         y = labels[document[picked]]
         share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
         length = ends[picked] - starts[picked]
-        at = np.repeat(np.arange(len(picked)), length)
+        at = np.repeat(np.arange(len(picked), dtype=np.int32), length)
         where = np.arange(len(at)) + np.repeat(starts[picked] - np.cumsum(length) + length, length)
         word = words[where]
         keep = np.append(True, (word[1:] != word[:-1]) | (at[1:] != at[:-1]))
@@ -145,7 +145,7 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> Model:
         count = own_start[word + 1] - own_start[word]
         gram = np.arange(count.sum()) + np.repeat(own_start[word] - np.cumsum(count) + count, count)
         gram = bucket[order[gram]]
-        part = np.repeat(1 / (per_word[word] * length[at]), count)
+        part = np.repeat((1 / (per_word[word] * length[at])).astype(np.float32), count)
         at = np.repeat(at, count)
         part, at, gram = (x[common[gram] > 0] for x in (part, at, gram))
         used, slot = np.unique(gram, return_inverse=True)
@@ -195,15 +195,16 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS, most: int = SAMPLE_BYTES) -> Model:
-    """Train on at most ``size`` documents of each class that aren't held out.
+def training_rows(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS, most: int = SAMPLE_BYTES) -> DataFrame:
+    """``text`` (as bytes) and ``toxic`` of at most ``size`` documents of each class that
+    aren't held out.
 
     ``labels`` needs ``doc_id`` and ``toxic`` (0 or 1; others are ignored).  The sample
     is the documents with the smallest hashes of their id.  Texts are never cut; the one
     with which a class exceeds ``most`` bytes is its last.
     """
     own = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select(
-        "doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw")
+        "doc_id", F.col("toxic").cast("long").alias("toxic"), F.xxhash64("doc_id").alias("draw")
     )
     drawn = [own.where(F.col("toxic") == k).orderBy("draw", "doc_id").limit(size) for k in (0, 1)]
     picked = F.broadcast(drawn[0].unionByName(drawn[1]).dropDuplicates(["doc_id"]))
@@ -211,8 +212,23 @@ def fit(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCS, most: int =
     order = Window.partitionBy("toxic").orderBy("draw", "doc_id", "text")
     before = F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     sample = texts.withColumn("before", before).where(F.coalesce("before", F.lit(0)) <= most)
-    rows = sample.orderBy("draw", "doc_id", "text").select("text", "toxic").collect()
-    return train([bytes(r.text) for r in rows], np.array([r.toxic for r in rows], np.int64))
+    return sample.coalesce(1).sortWithinPartitions("draw", "doc_id", "text").select("text", "toxic")
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """Train on the ``training_rows``, in one task, as their size is bounded."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            toxic += batch.column("toxic").to_pylist()
+        model = train(texts, np.array(toxic, np.int64))
+        yield pa.RecordBatch.from_pydict({"weight": [model.weight.tobytes()], "bias": [model.bias]})
+
+    found = training_rows(docs, labels).mapInArrow(learn, "weight binary, bias double").collect()
+    # Without any labelled document there may be no task.
+    return Model(np.frombuffer(found[0].weight), found[0].bias) if found else train([], np.empty(0, np.int64))
 
 
 def toxicity(spark: SparkSession, text: Column, model: Model) -> Column:
