@@ -16,6 +16,16 @@ CLASS_LABELS = {
     "701": "Data processing: vehicles/navigation",
 }
 
+# Aerospace subclasses of the patent classification.
+SUBCLASS_LABELS = {
+    "B64B": "Lighter-than-air aircraft",
+    "B64C": "Aeroplanes; helicopters",
+    "B64D": "Equipment for aircraft",
+    "B64F": "Ground or aircraft-carrier installations",
+    "B64U": "Unmanned aerial vehicles",
+    "B64G": "Cosmonautics; vehicles/equipment",
+}
+
 # Category tag every report class receives in the panel.
 PANEL_CATEGORY = "Aeronautics & Astronautics"
 
@@ -33,6 +43,11 @@ def lookup(c, mapping: dict[str, str]) -> Column:
     return F.coalesce(F.try_element_at(m, as_col(c)), as_col(c))
 
 
+def subclass_label(c) -> Column:
+    """Label of an aerospace subclass, or the code when it has none."""
+    return lookup(c, SUBCLASS_LABELS)
+
+
 def class_label(c, mapping: dict[str, str] | None = None) -> Column:
     """Printed label of a class code, or the code when it has none."""
     return lookup(c, CLASS_LABELS if mapping is None else mapping)

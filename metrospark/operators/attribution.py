@@ -21,14 +21,20 @@ from .spatial import points_in_polygons
 
 
 def exact_reciprocal_sum(
-    rows: DataFrame, keys: list[str], denom: str, digits: int | None = 3, out: str = "value"
+    rows: DataFrame,
+    keys: list[str],
+    denom: str,
+    digits: int | None = 3,
+    out: str = "value",
+    times: str | None = None,
 ) -> DataFrame:
-    """Per ``keys``: the sum over rows of 1 / ``denom`` (an integer column).
+    """Per ``keys``: the sum over rows of 1 / ``denom`` (an integer column), or of
+    ``times`` / ``denom``.
 
     ``digits`` rounds half to even; None leaves the sum unrounded.  The list
     gathered per group has one entry per distinct denominator, so its size is
     bounded by the largest denominator, not by the group's row count."""
-    per_d = rows.groupBy(*keys, denom).agg(F.count(F.lit(1)).alias("_c"))
+    per_d = rows.groupBy(*keys, denom).agg((F.sum(times) if times else F.count(F.lit(1))).alias("_c"))
     d, c = F.col(denom).cast("long"), F.col("_c")
     g = per_d.groupBy(*keys).agg(
         F.sum(F.floor(c / d)).alias("_ip"),
@@ -75,6 +81,12 @@ def contributor_rows(
     """Located contributor rows (US location with coordinates) with year,
     category, region list and weight 1 / (patent's located row count)."""
     rows = scoped_inventor_rows(cpc, patents, inventors, y0, y1)
+    return placed_rows(rows, locations, regions, cell)
+
+
+def placed_rows(rows: DataFrame, locations: DataFrame, regions: DataFrame, cell: float) -> DataFrame:
+    """The inventor rows with a US location and coordinates, with the regions that
+    hold them and ``n_rows``, how many such rows their patent has."""
     dim = location_regions(locations, regions, cell)
     joined = skew_split_join(rows, dim, "location_id", "inner").filter(
         (F.col("loc_country") == F.lit("US")) & F.col("lat").isNotNull() & F.col("lon").isNotNull()
@@ -99,6 +111,75 @@ def region_split(contrib: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def class_year_counts(placed: DataFrame, classes: DataFrame, digits: int | None = 3) -> DataFrame:
+    """Per (region_id, year, class_code): the exact sum of the weights of rows inside
+    the region, each split equally over the classes of its patent.
+
+    A share is 1 / (located rows x classes), so one whole number still describes it."""
+    inside = placed.select("patent_id", "year", "n_rows", F.explode("region_ids").alias("region_id"))
+    per_patent = inside.groupBy("patent_id", "year", "n_rows", "region_id").agg(F.count("*").alias("_rows"))
+    shares = per_patent.join(classes, "patent_id").select(
+        "region_id", "year", "class_code", "_rows", (F.col("n_rows") * F.col("n_classes")).alias("_parts")
+    )
+    return exact_reciprocal_sum(shares, ["region_id", "year", "class_code"], "_parts", digits, times="_rows")
+
+
+def specialisation(counts: DataFrame, regions: DataFrame) -> DataFrame:
+    """What each region specialises in, from region-year-class counts.
+
+    ``share`` is the class's percentage of the region's total; ``quotient`` compares
+    it with the class's share over all regions, so above 1 means specialised."""
+    own = counts.groupBy("region_id", "class_code").agg(F.sum("value").alias("value"))
+    per_region = own.groupBy("region_id").agg(F.sum("value").alias("_region"))
+    per_class = own.groupBy("class_code").agg(F.sum("value").alias("_class"))
+    total = own.agg(F.sum("value")).scalar()
+    share = F.col("value") / F.col("_region") * 100.0
+    return (
+        own.join(per_region, "region_id")
+        .join(per_class, "class_code")
+        .join(region_names(regions), "region_id", "left")
+        .select(
+            "region_id",
+            "region_name",
+            "class_code",
+            "value",
+            share.alias("share"),
+            (share / (F.col("_class") / total * 100.0)).alias("quotient"),
+        )
+    )
+
+
+def collaboration(placed: DataFrame, regions: DataFrame) -> DataFrame:
+    """How many patents link each pair of regions per year, and how many of them are
+    'Space'.
+
+    A patent's regions are gathered into one sorted list, as long as its inventors at
+    most, and the pairs are made inside it.  So no row is joined with its own table, and
+    more inventors in a region change nothing."""
+    per_patent = (
+        placed.select("patent_id", "year", "category", F.explode("region_ids").alias("region_id"))
+        .groupBy("patent_id", "year", "category")
+        .agg(F.array_sort(F.collect_set("region_id")).alias("own"))
+        .filter(F.size("own") > 1)
+    )
+    later = lambda i: F.slice("own", i + 2, F.size("own"))
+    pairs = F.flatten(
+        F.transform(
+            "own",
+            lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("region_a"), b.alias("region_b"))),
+        )
+    )
+    links = per_patent.select("year", "category", F.inline(pairs))
+    names = region_names(regions)
+    return (
+        links.groupBy("region_a", "region_b", "year")
+        .agg(F.count("*").alias("patents"), F.count_if(F.col("category") == "Space").alias("space"))
+        .join(names.toDF("region_a", "name_a"), "region_a", "left")
+        .join(names.toDF("region_b", "name_b"), "region_b", "left")
+        .select("region_a", "region_b", "year", "name_a", "name_b", "patents", "space")
+    )
+
+
 def region_year_rollup(split: DataFrame) -> DataFrame:
     """Sum the (already rounded) split over categories and round again; the
     result has the eight panel columns with constant class tags."""

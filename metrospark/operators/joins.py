@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+from ..sources.warehouse import write_and_reload
+
 
 def hot_keys(keys: DataFrame, key: str, hot_share: float = 0.001) -> DataFrame:
     """Keys holding more than ``hot_share`` of the rows of ``keys``.
@@ -36,9 +39,13 @@ def skew_split_join(
     hot key are repeated once per salt.  The join then runs on (key, salt) as
     one shuffle join in which a key holding a third of the table is spread over
     ``salts`` tasks instead of one.  Results equal the plain join: each fact
-    row meets exactly one copy of its dimension rows."""
+    row meets exactly one copy of its dimension rows.
+
+    ``fact`` is written once and read back, since both the search for hot keys and
+    the join need it."""
     if how not in ("inner", "left"):
         raise ValueError("skew_split_join supports inner and left joins")
+    fact = write_and_reload(fact, f"{new_work_dir(fact.sparkSession, 'joins')}/rows")
     hot = F.broadcast(hot_keys(fact.select(key), key, hot_share).withColumn("_hot", F.lit(True)))
     k = F.col(key)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])

@@ -56,14 +56,31 @@ def recent_us_patents(
     ).select(F.col("id").alias("patent_id"), year.alias("year"))
 
 
+def inventor_rows(
+    scope: DataFrame, patents: DataFrame, inventors: DataFrame, y0: int, y1: int
+) -> DataFrame:
+    """Inventor rows (repeats kept) of the recent US utility patents in ``scope``,
+    with year and the columns of ``scope``.  The patent-level side is small next to
+    the inventor table and filters it before any location work."""
+    recent = scope.join(recent_us_patents(patents, y0, y1), "patent_id")
+    return inventors.select("patent_id", "location_id").join(recent, "patent_id")
+
+
 def scoped_inventor_rows(
     cpc: DataFrame, patents: DataFrame, inventors: DataFrame, y0: int, y1: int
 ) -> DataFrame:
-    """Inventor rows (repeats kept) of classified, recent US utility patents,
-    with year and category.  The patent-level side is small next to the
-    inventor table and filters it before any location work."""
-    scope = classify_by_exists(cpc).join(recent_us_patents(patents, y0, y1), "patent_id")
-    return inventors.select("patent_id", "location_id").join(scope, "patent_id")
+    """Inventor rows of classified, recent US utility patents, with category."""
+    return inventor_rows(classify_by_exists(cpc), patents, inventors, y0, y1)
+
+
+def patent_classes(cpc: DataFrame, scope: str | None = None) -> DataFrame:
+    """Each class of each patent once, with ``n_classes``, how many the patent has;
+    only those in subsection ``scope``, if given."""
+    rows = cpc if scope is None else cpc.filter(F.col("subsection_id") == F.lit(scope))
+    per_patent = rows.groupBy("patent_id").agg(F.collect_set("group_id").alias("classes"))
+    return per_patent.select(
+        "patent_id", F.size("classes").alias("n_classes"), F.explode("classes").alias("class_code")
+    )
 
 
 def located(rows: DataFrame, locations: DataFrame, how: str = "inner") -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.labels import subclass_label
 from ..functions.numeric import round_half_even
 from ..functions.projection import albers_xy
 from ..operators import attribution, records
@@ -17,7 +18,7 @@ from ..operators.spatial import DEFAULT_CELL, points_in_polygons
 from ..session import new_work_dir
 from ..sources import tables
 from ..sources.geojson import boundary_scan, geometry_parts
-from ..sources.warehouse import write_and_reload
+from ..sources.warehouse import read_years, replace_years, write_and_reload
 
 Y0, Y1 = 2016, 2024
 
@@ -102,6 +103,64 @@ def region_counting_modes(spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell
     return attribution.counting_modes(contrib)
 
 
+def region_attribution_by_class(
+    spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL, warehouse=None
+):
+    """Whole job: the recent series split by aerospace subclass, written and returned.
+    A patent in several subclasses counts in equal parts for each."""
+    out = warehouse or new_work_dir(spark, "warehouse")
+    contrib, regions = _contrib(spark, data_dir, y0, y1, cell)
+    classes = records.patent_classes(tables.read(spark, data_dir, "patent_cpc"), "B64")
+    counts = attribution.class_year_counts(contrib, classes)
+    code = F.col("class_code")
+    labelled = counts.join(attribution.region_names(regions), "region_id", "left").select(
+        "region_id",
+        "region_name",
+        "year",
+        "class_code",
+        subclass_label(code).alias("class_label"),
+        F.when(code.startswith("B64G"), "Space").otherwise("Aviation").alias("category"),
+        "value",
+    )
+    return write_and_reload(labelled, f"{out}/recent_region_year_class")
+
+
+CLASS_COUNTS = "region_year_class"
+CLASS_COUNTS_SCHEMA = "region_id string, class_code string, value double, year int"
+
+
+def store_class_counts(
+    spark: SparkSession, data_dir: str, warehouse: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL
+) -> None:
+    """Count the patents of all technologies by region, year and class, and store them
+    by year.  Years from ``y0`` to ``y1`` are replaced, others stay."""
+    cpc, pat, inv, loc = _inputs(spark, data_dir)
+    regions = _regions_by_geoid(tables.region_boundaries(spark, data_dir))
+    scope = cpc.select("patent_id").distinct()
+    placed = attribution.placed_rows(records.inventor_rows(scope, pat, inv, y0, y1), loc, regions, cell)
+    counts = attribution.class_year_counts(placed, records.patent_classes(cpc), digits=None)
+    rows = counts.select("region_id", "class_code", "value", "year")
+    replace_years(rows, warehouse, CLASS_COUNTS, range(y0, y1 + 1))
+
+
+def region_specialisation(
+    spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL, warehouse=None
+):
+    """Whole job: store the counts of all technologies, then compare each region's mix
+    of classes with that of all regions."""
+    out = warehouse or new_work_dir(spark, "warehouse")
+    store_class_counts(spark, data_dir, out, y0, y1, cell)
+    counts = read_years(spark, out, CLASS_COUNTS, CLASS_COUNTS_SCHEMA, range(y0, y1 + 1))
+    regions = _regions_by_geoid(tables.region_boundaries(spark, data_dir))
+    return attribution.specialisation(counts, regions)
+
+
+def region_collaboration(spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL):
+    """Pairs of regions whose inventors share patents, per year."""
+    contrib, regions = _contrib(spark, data_dir, y0, y1, cell)
+    return attribution.collaboration(contrib, regions)
+
+
 def attribution_drop_report(spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL):
     cpc, pat, inv, loc = _inputs(spark, data_dir)
     regions = _regions_by_geoid(tables.region_boundaries(spark, data_dir))

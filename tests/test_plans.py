@@ -6,7 +6,9 @@ import io
 
 import pytest
 
+from metrospark.operators import records
 from metrospark.plans import attribution_jobs, national_jobs, panel_jobs, report_stats
+from metrospark.sources import tables
 
 LAZY_QUERIES = [
     (panel_jobs, "concentration"),
@@ -45,10 +47,19 @@ def test_publication_filters_reach_the_scan(spark, sf001):
 
 
 def test_inventor_scan_reads_two_columns(spark, sf001):
-    plan = _plan(attribution_jobs.region_split(spark, sf001))
+    cpc, patents, inventors = (
+        tables.read(spark, sf001, name) for name in ("patent_cpc", "patents", "patent_inventors")
+    )
+    plan = _plan(records.scoped_inventor_rows(cpc, patents, inventors, 2016, 2024))
     assert "ReadSchema: struct<patent_id:string,location_id:string>" in plan
 
 
 def test_point_join_is_keyed_by_cell(spark, sf001):
     plan = _plan(attribution_jobs.point_in_polygon(spark, sf001))
     assert "Left keys [2]: [cx#" in plan
+
+
+def test_inventors_are_read_once(spark, sf001):
+    """The hot-key search and the join both read the rows that were written once."""
+    plan = _plan(attribution_jobs.contributor_points(spark, sf001))
+    assert "patent_inventors.parquet" not in plan and "patent_cpc.parquet" not in plan
