@@ -72,15 +72,17 @@ def source_areas(rows: DataFrame, boundaries: DataFrame, overrides: DataFrame) -
     )
 
 
-def attach_areas(rows: DataFrame, areas: DataFrame) -> DataFrame:
-    """Give report rows the region id and name of their resolved area.
+def attach_areas(
+    rows: DataFrame, areas: DataFrame, columns: tuple[str, ...] | list[str] = ("region_id", "region_name")
+) -> DataFrame:
+    """Give report rows the region id and name, or other ``columns``, of their resolved area.
 
     Resolving the distinct (code, title) areas once and joining them back is
     cheaper than running the crosswalk joins over every report line: the area
     table is as small as the list of places, and adaptive execution broadcasts
     it.  Every row finds its area, one without code or title too, so no row is dropped."""
     own = areas.select(
-        F.col("id_code").alias("_code"), F.col("regional_title").alias("_title"), "region_id", "region_name"
+        F.col("id_code").alias("_code"), F.col("regional_title").alias("_title"), *columns
     )
     same = F.col("id_code").eqNullSafe(F.col("_code")) & F.col("regional_title").eqNullSafe(F.col("_title"))
     return rows.join(own, same).drop("_code", "_title")

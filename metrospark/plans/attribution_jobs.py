@@ -13,12 +13,14 @@ from ..functions.projection import albers_xy
 from ..operators import attribution, records
 from ..operators.concentration import concentration
 from ..operators.growth import growth_table, shift_share
+from ..operators.places import place_attribution, place_index
 from ..operators.rankings import rank_mobility
 from ..operators.spatial import DEFAULT_CELL, points_in_polygons
 from ..session import new_work_dir
 from ..sources import tables
 from ..sources.geojson import boundary_scan, geometry_parts
 from ..sources.warehouse import read_years, replace_years, write_and_reload
+from .api_jobs import api_date_prefix_search
 
 Y0, Y1 = 2016, 2024
 
@@ -161,6 +163,18 @@ def region_collaboration(spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=
     return attribution.collaboration(contrib, regions)
 
 
+def api_city_attribution(
+    spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL, warehouse=None
+):
+    """Whole job: place the inventors of the API records, which name cities only, by what
+    region the located points of a city lie in; write and return the counts."""
+    out = warehouse or new_work_dir(spark, "warehouse")
+    regions = _regions_by_geoid(tables.region_boundaries(spark, data_dir))
+    index = place_index(tables.read(spark, data_dir, "locations"), regions, cell)
+    counts = place_attribution(api_date_prefix_search(spark, data_dir, y0, y1), index, regions)
+    return write_and_reload(counts, f"{out}/api_region_year")
+
+
 def attribution_drop_report(spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL):
     cpc, pat, inv, loc = _inputs(spark, data_dir)
     regions = _regions_by_geoid(tables.region_boundaries(spark, data_dir))
