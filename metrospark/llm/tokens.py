@@ -21,8 +21,9 @@ _WIDE_GAP = re.compile(r"\s[ \n](?=\s|\Z)|\n\s")
 _GAPS = ("  ", " \n", "\n ", "\n\n")
 _RARE = tuple(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not in " \n")
 _PUNCTUATION = ".,;:!?()[]{}\"#$%&*+-/<=>@\\^_`|~"
-#: Words that a process remembers before it starts afresh.
-_REMEMBERED = 1_000_000
+#: Bytes of words that each of a process's memories may hold before it starts afresh, and
+#: what an entry takes besides its letters and ids.
+_REMEMBERED, _ENTRY = 64_000_000, 190
 
 
 def tokenizer_text(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -36,36 +37,44 @@ def has_wide_gap(text: str) -> bool:
     return any(gap in text for gap in (*_GAPS, *_RARE)) and _WIDE_GAP.search(text) is not None
 
 
-class _Pieces(dict):
+class _Memory(dict):
+    """A dictionary that empties itself when it gets too large."""
+
+    size = 0
+
+    def keep(self, word: str, ids: bytes) -> bytes:
+        self.size += _ENTRY + len(word) + len(ids)
+        if self.size > _REMEMBERED:
+            self.clear()
+            self.size = 0
+        self[word] = ids
+        return ids
+
+
+class _Pieces(_Memory):
     """Ids of the pieces that the tokenizer's model encodes, each found once."""
 
     def __init__(self, model, spelled: dict[int, str], kind: np.dtype):
         self.model, self.spelled, self.kind = model, spelled, kind
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
         found = self.model.tokenize(piece.encode().decode("latin-1").translate(self.spelled))
-        out = self[piece] = b"".join([t.id.to_bytes(self.kind.itemsize, "little") for t in found])
-        return out
+        return self.keep(piece, b"".join([t.id.to_bytes(self.kind.itemsize, "little") for t in found]))
 
 
-class _Words(dict):
+class _Words(_Memory):
     """Ids of what stands between two white spaces, after ``before``."""
 
     def __init__(self, pieces: _Pieces, before: str):
         self.pieces, self.before = pieces, before
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
         core = word.rstrip(_PUNCTUATION)
         if core.isalpha():  # what the expression gives for most words
             cut = [self.before + core, word[len(core) :]] if len(core) < len(word) else [self.before + core]
         else:
             cut = _SPLIT.findall(self.before + word)
-        out = self[word] = b"".join(map(self.pieces.__getitem__, cut))
-        return out
+        return self.keep(word, b"".join(map(self.pieces.__getitem__, cut)))
 
 
 def _spelling() -> dict[int, str]:
