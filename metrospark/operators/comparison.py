@@ -19,12 +19,14 @@ def series_seam(report: DataFrame, located: DataFrame, y0: int, y1: int) -> Data
     )
     pairs = side(report, "a").join(side(located, "b"), ["region_id", "year"], "full").fillna(0.0, ["a", "b"])
     spread = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    # As F.corr, which fails for a group without spread.
+    correlation = safe_ratio(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return pairs.groupBy("year").agg(
         F.count("*").alias("regions"),
         F.sum("a").alias("report_total"),
         F.sum("b").alias("located_total"),
         safe_ratio(F.sum("b"), F.sum("a")).alias("ratio"),
-        F.when(spread, F.corr("a", "b")).alias("correlation"),
+        F.when(spread, correlation).alias("correlation"),
     )
 
 

@@ -20,6 +20,11 @@ PANEL_COLUMNS = [
     "level",
 ]
 
+PANEL_SCHEMA = (
+    "region_id string, region_name string, year int, value double, class_code string,"
+    " class_label string, category string, level string"
+)
+
 CORE_CLASS = "244"
 
 
