@@ -53,7 +53,7 @@ def n_tokens(text: Column) -> Column:
 def attainable(tokens: np.ndarray, wanted: np.ndarray, total: float) -> np.ndarray:
     """Split ``total`` in proportion to ``wanted``, with no part above its ``tokens``."""
     out, free = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-    while free.any():
+    while wanted[free].sum() > 0:
         part = wanted * (total - tokens[~free].sum()) / wanted[free].sum()
         full = free & (part >= tokens)
         if not full.any():
