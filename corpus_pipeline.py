@@ -27,7 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-identical ones."""
+    """Keep the document with the smallest id of each group of near-identical ones.
+
+    Missing and empty texts are like no other and stay; so do rows without an id.
+    """
     gone = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
@@ -39,12 +42,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics are balanced."""
-    return mixing.mix(docs).where("mix_kept").select(docs.columns)
+    """Sample documents so that sources, languages and topics are balanced.
+
+    Missing sources and languages are groups of their own.  The columns travel inside a
+    structure, so that none can clash with those of the sampling.
+    """
+    packed = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("document"))
+    return mixing.mix(packed).where("mix_kept").select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the token ids to binary shards; return what the shards hold per document."""
+    """Write the token ids to binary shards; return what the shards hold per document,
+    missing and empty texts too."""
     folder = new_work_dir(spark, "tokens")
     token_store.write_store(docs, folder, tokens.tokenizer_text())
     return token_store.read_documents(spark, folder)
