@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even, safe_ratio
 from ..functions.text import normalize_name
+from ..session import new_work_dir
+from ..sources.warehouse import write_and_reload
 
 
 def _ranked(top: DataFrame, order: list[Column]) -> DataFrame:
@@ -20,6 +22,22 @@ def _ranked(top: DataFrame, order: list[Column]) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def numbered(rows: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Number all rows 1, 2, 3 ... in ``order``, however many there are.
+
+    The rows are sorted over many tasks and stored with their task and place in it; only
+    the row counts of the tasks are then added up."""
+    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = write_and_reload(placed, f"{new_work_dir(rows.sparkSession, 'ranks')}/rows")
+    # The upper bits of the place are the task, the lower 33 count its rows from 0.
+    placed = placed.withColumn("_task", F.shiftright("_place", 33))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = placed.groupBy("_task").agg(F.count("*").alias("_n"))
+    tasks = tasks.select("_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_place").bitwiseAND(F.lit(2**33 - 1))
+    return placed.join(F.broadcast(tasks), "_task").select(*rows.columns, (F.col("_before") + place + 1).alias(out))
+
+
 def region_totals(panel: DataFrame, keys=("region_id", "region_name")) -> DataFrame:
     return panel.groupBy(*keys).agg(F.sum("value").alias("value"))
 

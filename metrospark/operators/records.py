@@ -57,13 +57,13 @@ def recent_us_patents(
 
 
 def inventor_rows(
-    scope: DataFrame, patents: DataFrame, inventors: DataFrame, y0: int, y1: int
+    scope: DataFrame, patents: DataFrame, inventors: DataFrame, y0: int, y1: int, columns: tuple[str, ...] = ()
 ) -> DataFrame:
     """Inventor rows (repeats kept) of the recent US utility patents in ``scope``,
-    with year and the columns of ``scope``.  The patent-level side is small next to
+    with year, the columns of ``scope`` and other ``columns`` of the inventors.  The patent-level side is small next to
     the inventor table and filters it before any location work."""
     recent = scope.join(recent_us_patents(patents, y0, y1), "patent_id")
-    return inventors.select("patent_id", "location_id").join(recent, "patent_id")
+    return inventors.select("patent_id", "location_id", *columns).join(recent, "patent_id")
 
 
 def scoped_inventor_rows(
@@ -120,7 +120,7 @@ def scoped_publications(
     pubs: DataFrame, y0: int, y1: int, country: str = "US", prefix: str = "B64"
 ) -> DataFrame:
     """Granted publications of one country with a code in scope, with year,
-    category and first owner.  The scalar predicates come first so that the
+    category, first owner and filing year.  The scalar predicates come first so that the
     Parquet reader can skip row groups before arrays are examined."""
     year = year_prefix("grant_date")
     return (
@@ -130,6 +130,7 @@ def scoped_publications(
             year.alias("year"),
             space_or_aviation("cpc", "code").alias("category"),
             first_owner("assignee_harmonized", "name").alias("owner"),
+            year_prefix("filing_date").alias("filed"),
         )
         .filter(F.col("year").between(y0, y1))
     )

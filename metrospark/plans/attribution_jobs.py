@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import subclass_label
 from ..functions.numeric import round_half_even
 from ..functions.projection import albers_xy
-from ..operators import attribution, records
+from ..operators import attribution, movement, records, scope
 from ..operators.concentration import concentration
 from ..operators.growth import growth_table, shift_share
 from ..operators.places import place_attribution, place_index
@@ -71,7 +71,8 @@ def reproject_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return loc.select(F.col("id").alias("location_id"), x.alias("x"), y.alias("y"))
 
 
-def _contrib(spark, data_dir, y0, y1, cell):
+def located_contributors(spark, data_dir, y0, y1, cell):
+    """The placed inventor rows of recent aerospace patents, and the regions."""
     cpc, pat, inv, loc = _inputs(spark, data_dir)
     regions = _regions_by_geoid(tables.region_boundaries(spark, data_dir))
     return attribution.contributor_rows(cpc, pat, inv, loc, regions, y0, y1, cell), regions
@@ -79,7 +80,7 @@ def _contrib(spark, data_dir, y0, y1, cell):
 
 def region_split(spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL):
     """Rounded fractional counts per (region, year, category) (lazy)."""
-    contrib, regions = _contrib(spark, data_dir, y0, y1, cell)
+    contrib, regions = located_contributors(spark, data_dir, y0, y1, cell)
     return attribution.region_split(contrib, regions)
 
 
@@ -101,7 +102,7 @@ def region_year_rollup(spark: SparkSession, data_dir: str, y0=Y0, y1=Y1):
 
 
 def region_counting_modes(spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL):
-    contrib, _ = _contrib(spark, data_dir, y0, y1, cell)
+    contrib, _ = located_contributors(spark, data_dir, y0, y1, cell)
     return attribution.counting_modes(contrib)
 
 
@@ -111,7 +112,7 @@ def region_attribution_by_class(
     """Whole job: the recent series split by aerospace subclass, written and returned.
     A patent in several subclasses counts in equal parts for each."""
     out = warehouse or new_work_dir(spark, "warehouse")
-    contrib, regions = _contrib(spark, data_dir, y0, y1, cell)
+    contrib, regions = located_contributors(spark, data_dir, y0, y1, cell)
     classes = records.patent_classes(tables.read(spark, data_dir, "patent_cpc"), "B64")
     counts = attribution.class_year_counts(contrib, classes)
     code = F.col("class_code")
@@ -138,8 +139,8 @@ def store_class_counts(
     by year.  Years from ``y0`` to ``y1`` are replaced, others stay."""
     cpc, pat, inv, loc = _inputs(spark, data_dir)
     regions = _regions_by_geoid(tables.region_boundaries(spark, data_dir))
-    scope = cpc.select("patent_id").distinct()
-    placed = attribution.placed_rows(records.inventor_rows(scope, pat, inv, y0, y1), loc, regions, cell)
+    classified = cpc.select("patent_id").distinct()
+    placed = attribution.placed_rows(records.inventor_rows(classified, pat, inv, y0, y1), loc, regions, cell)
     counts = attribution.class_year_counts(placed, records.patent_classes(cpc), digits=None)
     rows = counts.select("region_id", "class_code", "value", "year")
     replace_years(rows, warehouse, CLASS_COUNTS, range(y0, y1 + 1))
@@ -159,10 +160,24 @@ def region_specialisation(
 
 def region_collaboration(spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL):
     """Pairs of regions whose inventors share patents, per year."""
-    contrib, regions = _contrib(spark, data_dir, y0, y1, cell)
+    contrib, regions = located_contributors(spark, data_dir, y0, y1, cell)
     return attribution.collaboration(contrib, regions)
 
 
+def inventor_moves(spark: SparkSession, data_dir: str, y0=1976, y1=Y1, cell=DEFAULT_CELL):
+    """Whole job: follow the inventors of all aerospace patents from region to region."""
+    cpc, pat, inv, loc = _inputs(spark, data_dir)
+    regions = _regions_by_geoid(tables.region_boundaries(spark, data_dir))
+    rows = records.inventor_rows(records.classify_by_exists(cpc), pat, inv, y0, y1, ("inventor_id",))
+    return movement.inventor_moves(attribution.placed_rows(rows, loc, regions, cell), regions)
+
+
+def scope_candidates(spark: SparkSession, data_dir: str, y0=Y0, y1=Y1) -> DataFrame:
+    """Technology classes that recent aerospace patents share, and what each would add."""
+    cpc, pat, _, _ = _inputs(spark, data_dir)
+    return scope.scope_candidates(cpc, records.recent_us_patents(pat, y0, y1))
+
+
 def api_city_attribution(
     spark: SparkSession, data_dir: str, y0=Y0, y1=Y1, cell=DEFAULT_CELL, warehouse=None
 ):
