@@ -6,30 +6,34 @@ shorter item is one window.  Each task indexes its shard of documents (an FM
 index over word ids) and searches all windows at once.  Only stretches of words
 that the benchmark knows can hold a window, so only these enter the index.
 
-Benchmark items travel to the tasks in blocks of bounded size; a larger
-benchmark means more blocks, each searched in turn.
+The benchmark is stored in blocks of bounded size.  Tasks read one block at a time
+and search it before the next; a larger benchmark means more blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
+from .files import file_system
 from .fm_index import FMIndex
 from .words import LETTERS_AND_DIGITS, code_points, letter_words, utf8
 
 WINDOW = 13
-#: Most benchmark characters that one block may hold (and so one broadcast).
-BLOCK_CHARS = 32_000_000
+#: Benchmark characters in a block, on average.
+BLOCK_CHARS = 4_000_000
 #: Words after which a task closes its index and starts the next one.
 SHARD_WORDS = 500_000
 
@@ -57,13 +61,12 @@ def phrases(rows: list[tuple], window: int = WINDOW) -> Phrases:
     for item, text in rows:
         if item is None or not (words := letter_words((text or "").encode())):
             continue
-        row = [ids.setdefault(w, len(ids) + 1) for w in words]
-        k = names.setdefault(str(item), len(names))
-        for at in range(max(1, len(row) - window + 1)):
-            cut = row[at : at + window]
-            windows.append([-1] * (window - len(cut)) + cut)
-            item_of.append(k)
-    table = np.array(windows, np.int64).reshape(-1, window)
+        row = np.array([ids.setdefault(w, len(ids) + 1) for w in words], np.int64)
+        size = min(window, len(row))
+        cuts = np.lib.stride_tricks.sliding_window_view(row, size)
+        windows.append(np.pad(cuts, ((0, 0), (window - size, 0)), constant_values=-1))
+        item_of += [names.setdefault(str(item), len(names))] * len(cuts)
+    table = np.concatenate(windows) if windows else np.empty((0, window), np.int64)
     shortest = int((table >= 0).sum(axis=1).min()) if len(table) else 0
     return Phrases(ids, table, list(names), np.array(item_of, np.int64), shortest)
 
@@ -125,7 +128,7 @@ def removal_spans(text: bytes, words: np.ndarray) -> list[dict[str, int]]:
     return [{"start": a, "end": b} for a, b in zip(flat[::2], flat[1::2], strict=True)]
 
 
-def _search(texts: list[bytes], blocks: list[Phrases]) -> dict[str, list]:
+def _search(texts: list[bytes], blocks: Iterable[Phrases]) -> dict[str, list]:
     counts: list[int] = []
     items: dict[int, set[str]] = {}
     hits: dict[int, list[np.ndarray]] = {}
@@ -139,14 +142,16 @@ def _search(texts: list[bytes], blocks: list[Phrases]) -> dict[str, list]:
                 hits.setdefault(int(part[0, 0]), []).append(part[:, 1])
         return Shard(shard.block)
 
-    shards = [Shard(block) for block in blocks if len(block.windows)]
-    for k, text in enumerate(texts):
-        words = letter_words(text)
-        counts.append(len(words))
-        for shard in shards:
-            shard.add(k, words)
-        shards = [close(s) if s.size >= SHARD_WORDS else s for s in shards]
-    for shard in shards:
+    for number, block in enumerate(blocks):
+        shard = Shard(block)
+        for k, text in enumerate(texts):
+            words = letter_words(text)
+            if number == 0:
+                counts.append(len(words))
+            if len(block.windows):
+                shard.add(k, words)
+            if shard.size >= SHARD_WORDS:
+                shard = close(shard)
         close(shard)
     out: dict[str, list] = {c.split()[0]: [] for c in COLUMNS.split(", ")}
     for k, n in enumerate(counts):
@@ -169,16 +174,39 @@ def _search(texts: list[bytes], blocks: list[Phrases]) -> dict[str, list]:
     return out
 
 
-def _blocks(benchmark: DataFrame, window: int) -> list[Broadcast]:
-    """The search forms of all items, each within the size that a broadcast may have."""
-    rows = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
+@dataclass(frozen=True)
+class StoredBlocks:
+    """Benchmark items in the shared folder, dealt over ``n`` blocks."""
+
+    folder: str
+    n: int
+    window: int
+
+    def __iter__(self) -> Iterator[Phrases]:
+        return (_read_block(self.folder, k, self.window) for k in range(self.n))
+
+
+def _store_blocks(benchmark: DataFrame, window: int) -> StoredBlocks:
+    rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     n = -(-chars // BLOCK_CHARS) or 1
-    blocks = []
-    for k in range(n):
-        own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()
-        blocks.append(benchmark.sparkSession.sparkContext.broadcast(phrases([tuple(r) for r in own], window)))
-    return blocks
+    folder = new_work_dir(benchmark.sparkSession, "benchmark")
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
+    rows.withColumn("block", block).repartition("block").write.partitionBy("block").parquet(folder)
+    return StoredBlocks(folder, n, window)
+
+
+@lru_cache(maxsize=1)
+def _read_block(folder: str, number: int, window: int) -> Phrases:
+    """The search form of a block.  A process keeps the last one, for its next texts."""
+    import pyarrow.parquet as pq
+
+    system, root = file_system(folder)
+    path = f"{root}/block={number}"
+    if system.get_file_info(path).type == pa.fs.FileType.NotFound:
+        return phrases([], window)
+    table = pq.read_table(path, filesystem=system, columns=["item_id", "text"], partitioning=None)
+    return phrases(list(zip(*(c.to_pylist() for c in table.columns), strict=True)), window)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -194,13 +222,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     A missing or empty text has no words and is clean.  Items without id or words
     are never found; repeated items count once.  Repeated documents each get a row.
     """
-    blocks = _blocks(benchmark, window)
+    blocks = _store_blocks(benchmark, window)
     source = docs.select("doc_id", utf8("text").alias("text"))
     key = source.schema["doc_id"].dataType.simpleString()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = _search(batch.column("text").to_pylist(), [b.value for b in blocks])
+            out = _search(batch.column("text").to_pylist(), blocks)
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | out, _schema(batch))
 
     return source.mapInArrow(search, f"doc_id {key}, {COLUMNS}")
@@ -208,12 +236,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def is_contaminated(text: Column, benchmark: DataFrame, window: int = WINDOW) -> Column:
     """What ``find_passages`` calls contaminated, for a text column of any table."""
-    blocks = _blocks(benchmark, window)
+    blocks = _store_blocks(benchmark, window)
 
     @F.arrow_udf("boolean")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = _search(batch.cast(pa.binary()).to_pylist(), [b.value for b in blocks])
+            found = _search(batch.cast(pa.binary()).to_pylist(), blocks)
             yield pa.array(found["contaminated"], pa.bool_())
 
     return search(F.coalesce(text.cast("string"), F.lit("")))

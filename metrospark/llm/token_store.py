@@ -15,18 +15,17 @@ A failed or repeated task leaves files that the manifest doesn't name.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .files import file_system
 from .perfect_hash import PerfectHash, mixed
 from .tokens import encoder
 
@@ -42,10 +41,6 @@ NO_KEY = -(2**63)
 _MANIFEST = "partition int, shard int, file string, first_key long, last_key long, n_docs long, n_ids long"
 
 
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", uri))
-
-
 def shard_bytes(keys: np.ndarray, lengths: np.ndarray, ids: list[bytes], width: int) -> list[bytes]:
     """The parts of a shard file.  ``keys`` ascend; the first of equal keys is indexed."""
     own, rows = np.unique(keys, return_index=True)
@@ -68,22 +63,23 @@ def shard_bytes(keys: np.ndarray, lengths: np.ndarray, ids: list[bytes], width:
 
 
 class TokenShard:
-    """One shard file, open for reading."""
+    """One shard file, open for reading.  Its index is read at once, ids when asked for."""
 
-    def __init__(self, data: bytes | memoryview):
-        if bytes(data[:8]) != _MAGIC:
+    def __init__(self, source: pa.NativeFile):
+        head = source.read_at(16 + 8 * len(_SECTIONS), 0)
+        if head[:8] != _MAGIC:
             raise ValueError("not a token shard")
-        n = int(np.frombuffer(data, "<u8", 1, 8)[0])
-        sizes = np.frombuffer(data, "<u8", n, 16).tolist()
-        at = 16 + 8 * n
-        part = {}
-        for name, size in zip(_SECTIONS, sizes, strict=True):
-            part[name] = memoryview(data)[at : at + size]
+        sizes = np.frombuffer(head, "<u8", len(_SECTIONS), 16).tolist()
+        index = memoryview(source.read_at(sum(sizes[:-1]), len(head)))
+        part, at = {}, 0
+        for name, size in zip(_SECTIONS[:-1], sizes[:-1], strict=True):
+            part[name] = index[at : at + size]
             at += size
+        self.source, self.first_id = source, len(head) + at
+        self.type = np.dtype(f"<u{np.frombuffer(part['width'], '<u8')[0]}")
         self.hash = PerfectHash(np.frombuffer(part["levels"], "<u8").tolist(), np.frombuffer(part["bits"], "<u8"))
         self.prints, self.rows = np.frombuffer(part["prints"], "<u4"), np.frombuffer(part["rows"], "<u4")
         self.keys, self.ends = np.frombuffer(part["keys"], "<i8"), np.frombuffer(part["ends"], "<u8").astype(np.int64)
-        self.ids = np.frombuffer(part["ids"], f"<u{np.frombuffer(part['width'], '<u8')[0]}")
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Number of the first document of each key in this shard, -1 if there is none.
@@ -102,10 +98,10 @@ class TokenShard:
     def span(self, row: int) -> tuple[int, int]:
         return (int(self.ends[row - 1]) if row else 0), int(self.ends[row])
 
-    def get(self, key: int) -> np.ndarray | None:
-        """The ids of the document with this key."""
-        row = int(self.find(np.array([key], np.int64))[0])
-        return None if row < 0 else self.ids[slice(*self.span(row))]
+    def ids(self, start: int, end: int) -> np.ndarray:
+        """The ids from ``start`` up to ``end``; no other part of the file is read."""
+        width = self.type.itemsize
+        return np.frombuffer(self.source.read_at((end - start) * width, self.first_id + start * width), self.type)
 
 
 def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> DataFrame:
@@ -124,7 +120,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         width, end = encode.type.itemsize, np.array([end_id], encode.type).tobytes()
-        system, root = _file_system(folder)
+        system, root = file_system(folder)
         system.create_dir(root, recursive=True)
         partition, shards, keys, ids = TaskContext.get().partitionId(), 0, [], []
         size = 0
@@ -174,15 +170,16 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     files = read_manifest(spark, folder).select("file", "start").repartition("file")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _file_system(folder)
+        system, root = file_system(folder)
         for batch in batches:
             for file, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 with system.open_input_file(f"{root}/{file}") as source:
-                    shard = TokenShard(source.read())
+                    shard = TokenShard(source)
+                    ids = shard.ids(0, int(shard.ends[-1]))
                 rows = shard.find(shard.keys)
                 seen = np.arange(len(rows)) - np.searchsorted(shard.keys, shard.keys)
                 spans = [shard.span(r) for r in (rows + seen).tolist()]
-                sums = [zlib.crc32(shard.ids[a:b].astype("<u4")) for a, b in spans]
+                sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in spans]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": pa.array(shard.keys, mask=shard.keys == NO_KEY),
@@ -200,14 +197,15 @@ def look_up(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
 
     Returns ``doc_id`` and ``ids``, NULL for keys that the store doesn't hold.
     Each task finds the shard by the key ranges of the manifest, which has one
-    short row for each shard file, and reads the files that its keys need.
+    short row for each shard file.  Of the shards that its keys need, it reads the index
+    and the ids of these documents.
     """
     wanted = keys.select(F.col("doc_id").cast("long").alias("doc_id")).repartitionByRange("doc_id")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.parquet as pq
 
-        system, root = _file_system(folder)
+        system, root = file_system(folder)
         table = pq.read_table(f"{root}/manifest", filesystem=system).sort_by("first_key")
         first, last = (table.column(c).to_numpy() for c in ("first_key", "last_key"))
         files = table.column("file").to_pylist()
@@ -219,9 +217,9 @@ def look_up(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
                 own = np.flatnonzero((home == k) & (key <= last[k]))
                 if len(own):
                     with system.open_input_file(f"{root}/{files[k]}") as source:
-                        shard = TokenShard(source.read())
-                    for i, row in zip(own.tolist(), shard.find(key[own]).tolist(), strict=True):
-                        out[i] = shard.ids[slice(*shard.span(row))].tolist() if row >= 0 else None
+                        shard = TokenShard(source)
+                        for i, row in zip(own.tolist(), shard.find(key[own]).tolist(), strict=True):
+                            out[i] = shard.ids(*shard.span(row)).tolist() if row >= 0 else None
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(out, pa.list_(pa.int64()))], ["doc_id", "ids"]
             )

@@ -3,9 +3,9 @@
 Two character models are learned from the URLs that rules allow and block.  Each
 predicts a character from the two before it and falls back smoothly on shorter
 contexts (Witten-Bell smoothing).  A URL's score is the average, over its characters,
-of the difference between both log-likelihoods.  The limit is 0, where both models
-are equally likely, or lower if a fifth of the ruled URLs, kept from the models, shows
-that 0 would turn away too many allowed ones.
+of the difference between both log-likelihoods.  The limit comes from cross-validation:
+every ruled URL is scored by models that didn't see its fold, and the limit lies where
+it would turn away as large a share of the allowed URLs as it lets through of the blocked.
 """
 
 from __future__ import annotations
@@ -32,8 +32,10 @@ RULES = (
     Rule("net", "/es/", "block"),
     Rule("net", "/fr/", "block"),
 )
-#: Share of allowed URLs that the limit may turn away.
-FALSE_BLOCKS = 0.05
+#: Error shares among which the limit looks for the one that both sides have in common.
+ERRORS = [k / 100 for k in range(1, 51)]
+#: Parts of the ruled URLs; each is scored by models of the others.
+FOLDS = 5
 
 
 def ascii_lower(text: Column) -> Column:
@@ -71,17 +73,18 @@ def trigrams(url: Column) -> Column:
 
 def likelihood_ratios(counted: DataFrame) -> DataFrame:
     """For each piece, log P(last character | the two before it) among allowed URLs
-    less the same among blocked ones.  ``counted``: piece, allow, block."""
+    less the same among blocked ones.  ``counted``: fold, piece, allow, block; each fold
+    has models of its own."""
     parts = counted.withColumns({"c2": F.substr("piece", F.lit(2)), "c1": F.substr("piece", F.lit(3))})
     context = {"two": F.substr("piece", F.lit(1), F.lit(2)), "one": F.substr("piece", F.lit(2), F.lit(1))}
     parts = parts.withColumns(context)
-    total = lambda name, *by: F.sum(name).over(Window.partitionBy(*by))
+    total = lambda name, *by: F.sum(name).over(Window.partitionBy("fold", *by))
     for side in ("allow", "block"):
         # Each shorter piece counts once as a kind of continuation.
-        first = F.row_number().over(Window.partitionBy("c2").orderBy(F.desc(side), "piece")) == 1
+        first = F.row_number().over(Window.partitionBy("fold", "c2").orderBy(F.desc(side), "piece")) == 1
         parts = parts.withColumns(
             {
-                f"{side}_kinds2": F.sum((F.col(side) > 0).cast("long")).over(Window.partitionBy("two")),
+                f"{side}_kinds2": F.sum((F.col(side) > 0).cast("long")).over(Window.partitionBy("fold", "two")),
                 f"{side}_first": (first & (F.col(side) > 0)).cast("long"),
                 f"{side}_n2": total(side, "two"),
                 f"{side}_n1": total(side, "one"),
@@ -90,8 +93,8 @@ def likelihood_ratios(counted: DataFrame) -> DataFrame:
             }
         )
         parts = parts.withColumn(f"{side}_kinds1", total(f"{side}_first", "one"))
-    every = counted.agg(F.sum("allow").alias("allow_all"), F.sum("block").alias("block_all"))
-    parts = parts.crossJoin(F.broadcast(every))
+    every = counted.groupBy("fold").agg(F.sum("allow").alias("allow_all"), F.sum("block").alias("block_all"))
+    parts = parts.join(F.broadcast(every), "fold")
 
     def log_chance(side: str) -> Column:
         get = lambda name: F.col(f"{side}_{name}")
@@ -99,7 +102,7 @@ def likelihood_ratios(counted: DataFrame) -> DataFrame:
         two = (get("c2") + (get("kinds1") + 1) * one) / (get("n1") + get("kinds1") + 1)
         return F.log((F.col(side) + (get("kinds2") + 1) * two) / (get("n2") + get("kinds2") + 1))
 
-    return parts.select("piece", (log_chance("allow") - log_chance("block")).alias("ratio"))
+    return parts.select("fold", "piece", (log_chance("allow") - log_chance("block")).alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -113,23 +116,28 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     ruled = apply_rules(pages.select("page_id", "url", host.alias("host"), path.alias("path")), rules)
     urls = ruled.where(F.col("url").isNotNull()).groupBy("url").agg(F.first("ruled").alias("ruled"))
-    test = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    pieces = urls.select("url", "ruled", test.alias("test"), F.explode(trigrams(F.col("url"))).alias("piece"))
-    taught = lambda verdict: F.count_if((F.col("ruled") == verdict) & ~F.col("test")).alias(verdict)
-    ratios = likelihood_ratios(pieces.groupBy("piece").agg(taught("allow"), taught("block")))
-    # At most one row for each of 42 ** 3 pieces.
+    # URLs are short but fall into many pieces, so they are spread over all tasks first.
+    urls = urls.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "url")
+    # URLs without a rule are in no fold; their models learn from all others.
+    fold = F.when(F.col("ruled").isNull(), FOLDS).otherwise(F.pmod(F.xxhash64("url"), F.lit(FOLDS)).cast("int"))
+    pieces = urls.select("url", "ruled", fold.alias("fold"), F.explode(trigrams(F.col("url"))).alias("piece"))
+    others = lambda verdict, k: F.count_if((F.col("ruled") == verdict) & (F.col("fold") != k)).alias(verdict)
+    models = [F.struct(F.lit(k).alias("fold"), others("allow", k), others("block", k)) for k in range(FOLDS + 1)]
+    counted = pieces.groupBy("piece").agg(F.array(*models).alias("models")).select("piece", F.inline("models"))
+    # At most one row for each fold and each of 42 ** 3 pieces.
     scored = (
-        pieces.join(F.broadcast(ratios), "piece")
+        pieces.join(F.broadcast(likelihood_ratios(counted)), ["fold", "piece"])
         .groupBy("url")
-        .agg(F.avg("ratio").alias("score"), F.first("ruled").alias("known"), F.first("test").alias("test"))
+        .agg(F.avg("ratio").alias("score"), F.first("ruled").alias("known"))
     )
-    known = scored.where("known is not null")
-    allowed = F.when((F.col("known") == "allow") & F.col("test"), F.col("score"))
-    limit = known.agg(
-        F.least(F.lit(0.0), F.percentile_approx(allowed, FALSE_BLOCKS, 10000)).alias("limit"),
-        (F.count_if(F.col("known") == "block") > 0).alias("taught"),
+    edges = lambda verdict, at: F.percentile_approx(F.when(F.col("known") == verdict, F.col("score")), at, 10000)
+    between = F.zip_with(
+        edges("allow", ERRORS),
+        edges("block", [1 - e for e in ERRORS]),
+        lambda low, high: F.struct(F.abs(low - high), ((low + high) / 2).alias("limit")),
     )
+    limit = scored.where("known is not null").agg(F.array_min(between)["limit"].alias("limit"))
     judged = ruled.join(scored.select("url", "score"), "url", "left").crossJoin(F.broadcast(limit))
-    blocked = F.coalesce(F.col("taught") & (F.col("score") < F.col("limit")), F.lit(False))
+    blocked = F.coalesce(F.col("score") < F.col("limit"), F.lit(False))
     verdict = F.coalesce("ruled", F.when(blocked, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "score")

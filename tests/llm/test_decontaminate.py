@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from metrospark.llm import decontaminate
 from metrospark.llm.decontaminate import find_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -35,7 +36,7 @@ def check(spark, docs, benchmark):
     return find_passages(d, b)
 
 
-def test_matches_brute_force(spark):
+def test_matches_brute_force(spark, monkeypatch):
     rng = random.Random(3)
     vocabulary = ["the", "of", "Ünder", "x1", "stone", "river", "y"]
     text = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
@@ -46,6 +47,9 @@ def test_matches_brute_force(spark):
     docs += [(200, None), (201, ""), (202, "!?"), (203, benchmark[2][1]), (203, benchmark[2][1])]
     check(spark, docs, benchmark)
     check(spark, docs, [x for x in benchmark if len(words(x[1])) >= 13])
+    # Many small blocks, each searched in turn, find the same.
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 100)
+    check(spark, docs, benchmark)
 
 
 def test_empty_tables(spark):

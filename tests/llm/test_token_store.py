@@ -58,3 +58,23 @@ def test_empty_table(spark):
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 50000))
     assert sorted(PerfectHash.build(keys).number(keys).tolist()) == list(range(len(keys)))
+
+
+def test_look_up_reads_only_the_wanted_ids():
+    keys, lengths = np.arange(1000) * 7, np.full(1000, 500)
+    ids = [np.full(500, k, "<u2").tobytes() for k in range(1000)]
+
+    class Source:
+        def __init__(self, data):
+            self.data, self.read = data, 0
+
+        def read_at(self, size, offset):
+            self.read += size
+            return self.data[offset : offset + size]
+
+    source = Source(b"".join(token_store.shard_bytes(keys, lengths, ids, 2)))
+    shard = token_store.TokenShard(source)
+    index = source.read
+    row = int(shard.find(np.array([7 * 123]))[0])
+    assert shard.ids(*shard.span(row)).tolist() == [123] * 500
+    assert source.read - index == 1000 and index < len(source.data) / 20

@@ -41,3 +41,20 @@ def test_spelling_decides_the_rest(spark):
     got = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule is null").collect()
     right = sum((r.verdict == "allow") == bool(r.page_id % 2) for r in got)
     assert len(got) == 400 and right > 360
+
+
+def test_limit_is_alike_at_every_size(spark):
+    # Rules block a third of the .org hosts; unruled hosts are spelled like both kinds.
+    rng = random.Random(5)
+    rules = (Rule("good.org", "/", "allow"), Rule("bad.org", "/", "block"))
+    part = lambda own: "".join(rng.choice(own if rng.random() < 0.8 else "abcdxyz7") for _ in range(8))
+    kinds = [("abcd", "good.org"), ("abcd", "good.org"), ("xyz7", "bad.org")]
+    rows = []
+    for i in range(6000):
+        own, host = kinds[i % 3]
+        rows.append((i, f"http://{part(own)}.{host if i % 2 else 'info'}/{part(own)}", own))
+    table = spark.createDataFrame(rows, "page_id long, url string, own string")
+    for size in (300, 6000):
+        found = judge_urls(table.where(F.col("page_id") < size), rules).where("rule is null").collect()
+        blocked = sum(r.verdict == "block" for r in found) / len(found)
+        assert 0.23 < blocked < 0.43
