@@ -48,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     structure, so that none can clash with those of the sampling.
     """
     packed = docs.select("doc_id", "text", "source", "lang", F.struct(*docs.columns).alias("document"))
-    return mixing.mix(packed).where("mix_kept").select("document.*")
+    return mixing.sample(mixing.describe(packed).drop("text")).where("mix_kept").select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -44,10 +44,18 @@ def topic(text: Column, topics: dict[str, str] | None = None) -> Column:
     return F.when(F.length(F.trim(text)) == 0, "empty").otherwise(out)
 
 
+#: Everything but the characters of scripts that put no spaces between words.
+SPACED = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+"
+
+
 def n_tokens(text: Column) -> Column:
-    """Words, counted as single spaces and line ends plus one; 0 for an empty text."""
+    """Words, counted as single spaces and line ends plus one; 0 for an empty text.  Each
+    character of a script without spaces between words counts as one more."""
     gaps = F.length(text) - F.length(F.translate(text, " \n", ""))
-    return F.when(F.length(text) == 0, 0).otherwise(gaps + 1).cast("long")
+    unspaced = F.length(F.regexp_replace(text, SPACED, ""))
+    # ASCII texts, with a byte for each character, hold none of them.
+    more = F.when(F.octet_length(text) > F.length(text), unspaced).otherwise(0)
+    return F.when(F.length(text) == 0, 0).otherwise(gaps + 1 + more).cast("long")
 
 
 def attainable(tokens: np.ndarray, wanted: np.ndarray, total: float) -> np.ndarray:
@@ -134,16 +142,14 @@ def _chances(cells: DataFrame, keep: float, flatten: float) -> DataFrame:
     return F.broadcast(cells.sparkSession.createDataFrame(found, schema))
 
 
-def mix(docs: DataFrame, keep: float = KEEP, flatten: float = FLATTEN) -> DataFrame:
-    """``docs`` with ``mix_topic``, ``mix_tokens``, ``mix_chance`` and ``mix_kept``.
+def describe(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``mix_source``, ``mix_lang``, ``mix_topic`` and ``mix_tokens``.
 
-    ``docs`` needs ``doc_id``, ``text``, ``source`` and ``lang``.  A missing source or
-    language is a category of its own, a missing text is empty.  Rows with the same id
-    are kept or left out together.  Documents without tokens have no say in the shares
-    and are kept like the others of their cell.
+    ``docs`` needs ``text``, ``source`` and ``lang``.  A missing source or language is a
+    category of its own, a missing text is empty.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    named = docs.withColumns(
+    return docs.withColumns(
         {
             "mix_source": F.coalesce(F.col("source").cast("string"), F.lit("(none)")),
             "mix_lang": F.coalesce(F.col("lang").cast("string"), F.lit("(none)")),
@@ -151,21 +157,28 @@ def mix(docs: DataFrame, keep: float = KEEP, flatten: float = FLATTEN) -> DataFr
             "mix_tokens": n_tokens(text),
         }
     )
+
+
+def sample(described: DataFrame, keep: float = KEEP, flatten: float = FLATTEN) -> DataFrame:
+    """What ``describe`` gives, with ``mix_chance`` and ``mix_kept``; needs ``doc_id``.
+
+    Rows with the same id are kept or left out together.  Documents without tokens have no
+    say in the shares and are kept like the others of their cell.
+    """
     names = [f"mix_{d}" for d in DIMENSIONS]
-    # Stored, so that the texts are read once for all figures below.
+    # Stored, so that each text is looked at once for the cells and the choice.
+    named = stored(described, "described")
     cells = stored(named.groupBy(*names).agg(F.sum("mix_tokens").alias("tokens")), "cells")
     # A uniform number for each id, the same in every run.
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("mix")), F.lit(2**40)) / 2.0**40
     joined = named.join(_chances(cells, keep, flatten), names, "left")
-    return joined.withColumn("mix_kept", draw < F.col("mix_chance")).select(
-        *docs.columns, "mix_topic", "mix_tokens", "mix_chance", "mix_kept"
-    )
+    return joined.withColumn("mix_kept", draw < F.col("mix_chance"))
 
 
 def mixture(docs: DataFrame) -> DataFrame:
     """One row per document: ``source``, ``lang``, ``topic``, ``n_tokens``, the keeping
     probability ``chance`` and ``kept``."""
-    return mix(docs.select("doc_id", "text", "source", "lang")).select(
+    return sample(describe(docs.select("doc_id", "text", "source", "lang")).drop("text")).select(
         "doc_id",
         "source",
         "lang",

@@ -77,3 +77,10 @@ def test_odd_rows(spark):
     assert len({r.kept for r in rows if r.doc_id == 3}) == 1
     assert mixture(spark.createDataFrame([], schema)).collect() == []
     assert {r.chance for r in mixture(spark.createDataFrame(docs[:2], schema)).collect()} == {KEEP}
+
+
+def test_tokens_of_scripts_without_spaces(spark):
+    texts = {"": 0, "one two\nthree": 3, "Ünder für": 2, "東京タワー": 5, "日本 and ไทย": 8}
+    frame = spark.createDataFrame([(t, n) for t, n in texts.items()], "text string, n long")
+    got = {r.text: r.found for r in frame.withColumn("found", mixing.n_tokens(frame.text)).collect()}
+    assert got == texts
