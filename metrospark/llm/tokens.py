@@ -23,7 +23,7 @@ _RARE = tuple(chr(c) for c in range(0x3001) if chr(c).isspace() and chr(c) not i
 _PUNCTUATION = ".,;:!?()[]{}\"#$%&*+-/<=>@\\^_`|~"
 #: Bytes of words that each of a process's memories may hold before it starts afresh, and
 #: what an entry takes besides its letters and ids.
-_REMEMBERED, _ENTRY = 64_000_000, 190
+_REMEMBERED, _ENTRY = 128_000_000, 190
 
 
 def tokenizer_text(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
