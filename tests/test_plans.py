@@ -7,8 +7,10 @@ import io
 import pytest
 
 from metrospark.operators import records
+from metrospark.operators.conform import attach_areas, source_areas
 from metrospark.plans import attribution_jobs, national_jobs, panel_jobs, report_stats
 from metrospark.sources import tables
+from metrospark.sources.warehouse import write_and_reload
 
 LAZY_QUERIES = [
     (panel_jobs, "concentration"),
@@ -63,3 +65,14 @@ def test_inventors_are_read_once(spark, sf001):
     """The hot-key search and the join both read the rows that were written once."""
     plan = _plan(attribution_jobs.contributor_points(spark, sf001))
     assert "patent_inventors.parquet" not in plan and "patent_cpc.parquet" not in plan
+
+
+def test_stored_report_lines_are_not_broadcast(spark, scratch):
+    """Repeated lines take little disk, however much memory they need; only their areas may be broadcast."""
+    lines = spark.range(5000).selectExpr("'10180' AS id_code", "'Abilene, TX' AS regional_title", "id AS n")
+    lines = write_and_reload(lines, f"{scratch}/lines")
+    boundaries = spark.createDataFrame([("10180", "Abilene, TX")], "geoid string, name string")
+    overrides = spark.createDataFrame([], "old_code string, new_code string")
+    found = attach_areas(lines, source_areas(lines, boundaries, overrides)).groupBy("region_id").count()
+    assert "BuildLeft" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("10180", 5000)]
